@@ -58,7 +58,8 @@ def sigmoid(z: Column) -> Column:
 def seeded_md5_key(id_col, seed: int = 42) -> Column:
     """Lowercase hex MD5 of '<seed>:<id>', a reproducible pseudo-random order
     that any SQL engine can recompute."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), col_of(id_col).cast("string")))
+    text = F.coalesce(col_of(id_col).cast("string"), F.lit(""))
+    return F.md5(F.concat(F.lit(f"{seed}:"), text))
 
 
 def sql_string(value: str) -> str:

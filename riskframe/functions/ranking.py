@@ -82,9 +82,9 @@ HASH_BUCKET_DIGITS = 4
 
 
 def hash_ranks(df: DataFrame, class_col: str, key: Column, id_col: str,
-               name: str = "class_rank") -> tuple[DataFrame, DataFrame]:
-    """0-based rank of each row within its class, ordered by (key, id), where
-    ``key`` is a lowercase hex digest. Rows are bucketed by the digest's leading
+               name: str = "class_rank", tie_cols: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """0-based rank of each row within its class, ordered by (key, id, ties),
+    where ``key`` is a lowercase hex digest. Rows are bucketed by the digest's leading
     hex digits, so each window task sorts one bucket of one class.
 
     Returns the ranked rows and the per-class row counts.
@@ -98,7 +98,7 @@ def hash_ranks(df: DataFrame, class_col: str, key: Column, id_col: str,
                                    F.coalesce(F.sum("_n").over(offset_w), F.lit(0)).alias("_offset"))
     # At most 16^digits rows per class; with a label of few classes the table
     # is small and is broadcast (adaptive execution decides from its real size).
-    w = Window.partitionBy(class_col, "_hb").orderBy("_key", id_col)
+    w = Window.partitionBy(class_col, "_hb").orderBy("_key", id_col, *(tie_cols or []))
     ranked = (keyed.join(offsets, [class_col, "_hb"], "left")
               .withColumn(name, F.row_number().over(w) - 1 + F.col("_offset"))
               .drop("_key", "_hb", "_offset"))

@@ -131,7 +131,7 @@ def _refine_to_fixed_point(points: DataFrame, cols: list[str], centers, max_step
 
 def kmeans_best_of(scaled: DataFrame, k: int = 3, seed: int = 42, n_starts: int = 10,
                    max_iter: int = 300, tol: float = 1e-4, key: str = CUSTOMER,
-                   cols: list[str] | None = None, parallelism: int = 4) -> list[tuple]:
+                   cols: list[str] | None = None, parallelism: int = 8) -> list[tuple]:
     """Euclidean k-means, best of ``n_starts`` seeded MLlib runs by within-cluster
     sum of squares, polished to an exact fixed point. Returns the centres,
     ordered by (Recency, Frequency, Monetary) so cluster numbers are stable."""

@@ -192,14 +192,14 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the processed table as headed CSV (named features, then the label),
-    overwriting the folder; returns what was written, read back."""
+    overwriting the folder; returns the written files' lines (one header line
+    per part file, then its rows)."""
     prep = prepare(transactions(spark, data_dir))
     out = work_dir(spark, "export")
     names = prep.preprocessor.feature_names
     table = prep.rows.select(*[F.col(FEATURES_COL)[i].alias(n) for i, n in enumerate(names)], LABEL)
     table.write.mode("overwrite").option("header", True).option("escape", '"').csv(out)
-    schema = table.schema
-    return spark.read.option("header", True).option("escape", '"').schema(schema).csv(out)
+    return spark.read.text(out)
 
 
 def main(argv: list[str] | None = None) -> None:
