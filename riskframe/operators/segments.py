@@ -20,6 +20,10 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import CUSTOMER
 from riskframe.operators.rfm import rfm as compute_rfm
+from riskframe.session import partitions_for
+
+# Customers per partition of the k-means input.
+KMEANS_ROWS_PER_PARTITION = 200_000
 
 RFM_COLUMNS = ["Recency", "Frequency", "Monetary"]
 SCALED_COLUMNS = [f"{c}_scaled" for c in RFM_COLUMNS]
@@ -131,7 +135,7 @@ def _refine_to_fixed_point(points: DataFrame, cols: list[str], centers, max_step
 
 def kmeans_best_of(scaled: DataFrame, k: int = 3, seed: int = 42, n_starts: int = 10,
                    max_iter: int = 300, tol: float = 1e-4, key: str = CUSTOMER,
-                   cols: list[str] | None = None, parallelism: int = 8) -> list[tuple]:
+                   cols: list[str] | None = None, parallelism: int = 10) -> list[tuple]:
     """Euclidean k-means, best of ``n_starts`` seeded MLlib runs by within-cluster
     sum of squares, polished to an exact fixed point. Returns the centres,
     ordered by (Recency, Frequency, Monetary) so cluster numbers are stable."""
@@ -141,8 +145,9 @@ def kmeans_best_of(scaled: DataFrame, k: int = 3, seed: int = 42, n_starts: int
         n = points.count()
         if n < k:
             raise ValueError(f"k-means needs at least {k} customers, got {n}")
-        vectors = VectorAssembler(inputCols=cols, outputCol="_features").transform(points) \
-            .select("_features").persist(StorageLevel.MEMORY_AND_DISK)
+        parts = partitions_for(points.sparkSession, n, KMEANS_ROWS_PER_PARTITION)
+        vectors = (VectorAssembler(inputCols=cols, outputCol="_features").transform(points)
+                   .select("_features").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
         try:
             seeds = [seed + i for i in range(n_starts)]
             with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_starts))) as pool:

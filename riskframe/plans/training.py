@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from riskframe.operators import features as feats
 from riskframe.operators import registry, segments, splits, training
 from riskframe.operators.preprocess import FEATURES_COL, Preprocessor, fit_preprocessor
-from riskframe.session import build_session, work_dir
+from riskframe.session import build_session, partitions_for, work_dir
 from riskframe.sources import run_store
 from riskframe.sources.tables import read_table
 
 LABEL = "is_high_risk"
+# Training rows per partition for the model fits (one job per solver iteration).
+TRAIN_ROWS_PER_PARTITION = 100_000
 ROW_KEYS = ["customer_id", "transaction_id"]
 DEFAULT_LR = training.Spec(registry.LR_RUN, {"C": 1.0, "penalty": "l2"})
 DEFAULT_RF = training.Spec(registry.RF_RUN, {"n_estimators": 100, "max_depth": None, "min_samples_leaf": 1})
@@ -62,6 +64,7 @@ def training_data(tx: DataFrame, seed: int = 42) -> TrainingData:
     split, quotas = splits.stratified_split(rows, LABEL, "transaction_id", seed=seed,
                                             tie_cols=["transaction_date", "customer_id", "_tie"])
     split = split.checkpoint(eager=True)
+    split = split.coalesce(partitions_for(tx.sparkSession, sum(quotas.values()) * 5, TRAIN_ROWS_PER_PARTITION))
     train = splits.stratified_folds(split, quotas, LABEL)
     return TrainingData(pre, train, split.where(F.col("is_test")), n)
 

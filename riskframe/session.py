@@ -53,3 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, below the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/riskframe/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int) -> int:
+    """Partitions for an iterative job over ``rows`` rows: proportional to the
+    data, at least 2, at most the cluster's default parallelism. Iterative
+    algorithms (k-means, L-BFGS) run one job per iteration, so tiny tasks
+    only add scheduling cost while too few leave executors idle."""
+    want = -(-rows // rows_per_partition)
+    return max(2, min(want, spark.sparkContext.defaultParallelism))
