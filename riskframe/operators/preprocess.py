@@ -2,8 +2,9 @@
 scaling of the numeric inputs, most-frequent imputation and one-hot encoding
 of the categorical ones.
 
-Fitting is one aggregate pass over the featured rows. For each numeric input
-it takes the median, the non-null count, mean and squared deviations; the
+Fitting is one aggregate pass over the featured rows plus the exact median
+search (``functions.quantiles``). For each numeric input it takes the median,
+the non-null count, mean and squared deviations; the
 statistics after imputation follow by merging the non-null group with the
 imputed copies of the median (the pairwise variance update), so no second
 pass is needed. For each categorical input it takes the deterministic mode,
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe.functions.columns import sql_double, sql_ident, sql_string
+from riskframe.functions.quantiles import exact_quantiles
 from riskframe.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 FEATURES_COL = "features"
@@ -62,23 +64,27 @@ def fit_statistics(df: DataFrame, numeric: list[str], categorical: list[str],
     the driver. ``exact=False`` takes the median from a mergeable sketch with
     rank error at most 1 / ``accuracy`` for very large tables."""
     aggs = [F.count(F.lit(1)).alias("_n")]
+    values = {c: _value(c, df.schema[c].dataType) for c in numeric}
     for i, c in enumerate(numeric):
-        v = _value(c, df.schema[c].dataType)
-        med = F.median(v) if exact else F.percentile_approx(v, 0.5, accuracy).cast("double")
-        aggs += [med.alias(f"med{i}"), F.count(v).alias(f"c{i}"), F.avg(v).alias(f"mu{i}"),
-                 F.var_pop(v).alias(f"vp{i}")]
+        v = values[c]
+        if not exact:
+            aggs.append(F.percentile_approx(v, 0.5, accuracy).cast("double").alias(f"med{i}"))
+        aggs += [F.count(v).alias(f"c{i}"), F.avg(v).alias(f"mu{i}"), F.var_pop(v).alias(f"vp{i}")]
     for i, c in enumerate(categorical):
         aggs += [F.mode(F.col(c), deterministic=True).alias(f"mode{i}"),
                  F.count_if(F.col(c).isNull()).alias(f"nul{i}"),
                  F.array_sort(F.collect_set(F.col(c))).alias(f"cats{i}")]
     row = df.agg(*aggs).first()
     n = row["_n"]
+    if exact and numeric:
+        medians = exact_quantiles(df, values, [0.5], {c: row[f"c{i}"] for i, c in enumerate(numeric)})
     nums = []
     for i, c in enumerate(numeric):
         cnt = row[f"c{i}"]
         if not cnt:
             continue  # no value to fit: the column is left out of the matrix
-        med, mu, m2 = float(row[f"med{i}"]), float(row[f"mu{i}"]), float(row[f"vp{i}"]) * cnt
+        med = medians[c][0] if exact else float(row[f"med{i}"])
+        mu, m2 = float(row[f"mu{i}"]), float(row[f"vp{i}"]) * cnt
         k = n - cnt
         delta = med - mu
         mean = mu + delta * k / n
