@@ -115,8 +115,9 @@ class KMeansFit:
     seed: int
 
 
-def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float) -> KMeansFit:
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol,
+def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float,
+             init: str = "k-means||") -> KMeansFit:
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode=init,
                    featuresCol="_features", predictionCol="_pred").fit(vectors)
     return KMeansFit([tuple(float(v) for v in c) for c in model.clusterCenters()],
                      float(model.summary.trainingCost), seed)
@@ -149,9 +150,12 @@ def kmeans_best_of(scaled: DataFrame, k: int = 3, seed: int = 42, n_starts: int
         vectors = (VectorAssembler(inputCols=cols, outputCol="_features").transform(points)
                    .select("_features").repartition(parts).persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            seeds = [seed + i for i in range(n_starts)]
+            # Starts alternate k-means|| and random-point initialization: the
+            # k-means|| candidates are reduced by a k-means++ pass with a fixed
+            # seed, so on small inputs its seeded starts can coincide.
+            starts = [(seed + i, "k-means||" if i % 2 == 0 else "random") for i in range(n_starts)]
             with ThreadPoolExecutor(max_workers=max(1, min(parallelism, n_starts))) as pool:
-                fits = list(pool.map(lambda s: _fit_one(vectors, k, s, max_iter, tol), seeds))
+                fits = list(pool.map(lambda st: _fit_one(vectors, k, st[0], max_iter, tol, st[1]), starts))
         finally:
             vectors.unpersist()
         best = min(fits, key=lambda f: (f.cost, f.seed))
