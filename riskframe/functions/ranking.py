@@ -104,3 +104,25 @@ def hash_ranks(df: DataFrame, class_col: str, key: Column, id_col: str,
               .drop("_key", "_hb", "_offset"))
     class_counts = bucket_counts.groupBy(class_col).agg(F.sum("_n").alias("rows"))
     return ranked, class_counts
+
+
+def sorted_positions(df: DataFrame, order: list[Column], name: str = "_pos",
+                     target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
+    """0-based position of each row in any sort order (strings and descending
+    keys included): range-partition on the order (Spark samples the
+    boundaries), sort within each partition, and add the row counts of the
+    earlier partitions. The ranged rows are persisted once so that every later
+    use sees the same boundaries."""
+    from pyspark import StorageLevel
+
+    from riskframe.session import partitions_for
+    n = df.count()
+    parts = partitions_for(df.sparkSession, n, target_rows)
+    ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    counts = {r["_pid"]: r["count"] for r in ranged.groupBy("_pid").count().collect()}
+    width = max(counts, default=0) + 1
+    return (ranged.withColumn(name, _offsets_expr(F.col("_pid"), counts, width) + F.col("_local"))
+            .drop("_pid", "_local"))

@@ -74,6 +74,17 @@ def test_value_counts_ranks_break_ties_by_value(spark):
     assert got == [("a", 2, 1), ("b", 2, 2), ("B", 1, 3), ("c", 1, 4)]
 
 
+def test_sorted_positions_with_string_keys(spark):
+    from riskframe.functions.ranking import sorted_positions
+    words = [f"w{(i * 7919) % 1000:04d}" for i in range(3000)]
+    df = spark.createDataFrame([(w, i % 3) for i, w in enumerate(words)], "w STRING, g INT")
+    got = sorted_positions(df, [F.desc("g"), F.col("w")], "pos", target_rows=250).collect()
+    want = sorted(((r["g"], r["w"]) for r in got), key=lambda t: (-t[0], t[1]))
+    by_pos = sorted(got, key=lambda r: r["pos"])
+    assert [r["pos"] for r in by_pos] == list(range(3000))
+    assert [(r["g"], r["w"]) for r in by_pos] == want
+
+
 def test_missing_counts_include_nan(spark):
     df = spark.createDataFrame([(1.0, "x"), (float("nan"), None), (None, "y")], "a DOUBLE, s STRING")
     got = {r["column_name"]: r["missing"] for r in profile.missing_counts(df).collect()}
