@@ -158,12 +158,14 @@ class Preprocessor:
 
     # ---- storage -----------------------------------------------------------
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the Spark stage, the fitted numbers and the feature names."""
-        self.model.write().overwrite().save(f"{path}/pipeline")
-        self.statistics(spark).coalesce(1).write.mode("overwrite").parquet(f"{path}/statistics")
+    def save(self, spark: SparkSession, path: str, mode: str = "errorifexists") -> None:
+        """Store the Spark stage, the fitted numbers and the feature names; an
+        existing store is an error unless ``mode="overwrite"``."""
+        writer = self.model.write()
+        (writer.overwrite() if mode == "overwrite" else writer).save(f"{path}/pipeline")
+        self.statistics(spark).coalesce(1).write.mode(mode).parquet(f"{path}/statistics")
         (spark.createDataFrame(list(enumerate(self.feature_names, start=1)), "position INT, feature_name STRING")
-         .coalesce(1).write.mode("overwrite").parquet(f"{path}/feature_names"))
+         .coalesce(1).write.mode(mode).parquet(f"{path}/feature_names"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preprocessor":

@@ -1,9 +1,9 @@
 """Recency, frequency and monetary value per customer.
 
 The snapshot is one day after the latest transaction of the whole table (rows
-without a customer included). Both come from a single grouped aggregate: the
-snapshot is the maximum over the per-customer maxima, so the transaction table
-is scanned once and the aggregate's shuffle output is reused.
+without a customer included): a global max over the one timestamp column,
+combined per task before a single-partition merge, broadcast to the
+per-customer aggregate.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ def rfm(tx: DataFrame, key: str = CUSTOMER, txn_id: str = TXN_ID, amount: str =
                     .agg(F.max(ts).alias("_last"),
                          F.count(txn_id).alias("Frequency"),
                          F.coalesce(F.sum(nan_to_null(amount)), F.lit(0.0)).alias("Monetary")))
-    snapshot = per_customer.agg((F.max("_last") + _one_day()).alias("_snapshot"))
+    snapshot = tx.agg((F.max(ts) + _one_day()).alias("_snapshot"))
     return (per_customer.where(F.col(key).isNotNull())
             .crossJoin(F.broadcast(snapshot))
             .select(key,

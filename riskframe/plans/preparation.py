@@ -167,17 +167,18 @@ def prepare(tx: DataFrame, seed: int = 42) -> PreparedSet:
     return PreparedSet(rows, pre, seg)
 
 
-def write_prepared(prep: PreparedSet, spark: SparkSession, output: str) -> dict:
+def write_prepared(prep: PreparedSet, spark: SparkSession, output: str, mode: str = "errorifexists") -> dict:
     """Write the processed table (named features, label last) as CSV with a
-    header, the fitted preprocessor, and the feature names."""
+    header, the fitted preprocessor, and the feature names. By default an
+    existing output is an error; ``mode="overwrite"`` replaces it."""
     names = prep.preprocessor.feature_names
     table = prep.rows.select(*[F.col(FEATURES_COL)[i].alias(n) for i, n in enumerate(names)], LABEL)
     paths = {"processed_csv": f"{output}/processed", "preprocessor": f"{output}/preprocessor",
              "feature_names": f"{output}/feature_names", "matrix": f"{output}/matrix"}
-    table.write.mode("overwrite").option("header", True).option("escape", '"').csv(paths["processed_csv"])
-    prep.rows.write.mode("overwrite").parquet(paths["matrix"])
-    prep.preprocessor.save(spark, paths["preprocessor"])
-    names_table(prep.preprocessor, spark, LABEL).coalesce(1).write.mode("overwrite") \
+    table.write.mode(mode).option("header", True).option("escape", '"').csv(paths["processed_csv"])
+    prep.rows.write.mode(mode).parquet(paths["matrix"])
+    prep.preprocessor.save(spark, paths["preprocessor"], mode)
+    names_table(prep.preprocessor, spark, LABEL).coalesce(1).write.mode(mode) \
         .option("header", True).csv(paths["feature_names"])
     return paths
 
@@ -192,8 +193,8 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the processed table as headed CSV (named features, then the label),
-    overwriting the folder; returns the written files' lines (one header line
-    per part file, then its rows)."""
+    replacing the content of the job's export folder; returns the written
+    files' lines (one header line per part file, then its rows)."""
     prep = prepare(transactions(spark, data_dir))
     out = work_dir(spark, "export")
     names = prep.preprocessor.feature_names
