@@ -53,6 +53,20 @@ def test_kde_matches_brute_force(spark):
     assert profile.kde(const).count() == 0
 
 
+def test_kde_far_points_sum_exactly(spark):
+    # a wide gap: many grid points are beyond the kernel's reach of every value
+    values = [0.0, 0.001, 0.002] * 50 + [1000.0]
+    df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
+    got = {r["point"]: r["density"] for r in profile.kde(df).collect()}
+    n, sd = len(values), np.std(values, ddof=1)
+    b = sd * n ** -0.2
+    for j in range(1, 201):
+        x = 0.0 + (j - 1) * (1000.0 - 0.0) / 199
+        dens = sum(math.exp(-0.5 * ((x - v) / b) * ((x - v) / b)) for v in sorted(set(values))
+                   for _ in range(values.count(v))) / (n * b * math.sqrt(2 * math.pi))
+        assert math.isclose(got[j], dens, rel_tol=1e-12, abs_tol=1e-300)
+
+
 def test_constant_column_correlation_is_null(spark):
     df = spark.createDataFrame([(1.0, 1.0), (1.0, 2.0), (1.0, 3.0)], "a DOUBLE, b DOUBLE")
     rows = {(r["col_a"], r["col_b"]): r for r in profile.correlation_matrix(df).collect()}
