@@ -8,10 +8,8 @@ views named after the tables; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from riskframe.functions.columns import is_missing
-from riskframe.operators import features, rfm, segments
+from riskframe.operators import features, profile, rfm, segments
 from riskframe.sources.tables import read_table
 
 # The busiest customer, used as the default customer for history lookups.
@@ -142,9 +140,7 @@ SELECT * FROM transactions WHERE customer_id = {LOOKUP_CUSTOMER}
 def missing_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values (null, or NaN in floating columns) per column of the
     transaction table, only for columns that have some."""
-    tx = transactions(spark, data_dir)
-    from riskframe.operators.profile import missing_counts as profile_missing
-    return profile_missing(tx)
+    return profile.missing_counts(transactions(spark, data_dir))
 
 
 MISSING_COUNTS_SQL = """

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.operators import registry
 from riskframe.session import work_dir
@@ -70,8 +69,3 @@ def record_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 RECORD_TRAINING_RUNS_SQL = """
 SELECT * FROM training_runs QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY started_at) = 1
 """
-
-
-def latest_model_version(spark: SparkSession, registry_path: str, model_name: str) -> DataFrame:
-    return (spark.read.parquet(registry_path).where(F.col("model_name") == model_name)
-            .agg(F.max("version").alias("version")))
