@@ -86,7 +86,7 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out scores of a 100-tree random forest."""
     data = load_training_data(spark, data_dir)
-    model = training.fit(DEFAULT_RF, data.train, data.n_features)
+    model = training.fit(DEFAULT_RF, data.train, data.n_features, spread=True)
     return (training.positive_probability(model, data.test)
             .select(*ROW_KEYS, LABEL, "probability", "prediction"))
 
@@ -129,7 +129,7 @@ def train_and_log(spark: SparkSession, data: TrainingData, spec: training.Spec,
     """Fit on all training rows, score the hold-out, log the run and save the
     fitted pipeline (preprocessor, vectorizer, classifier)."""
     started = dt.datetime.now()
-    model = training.fit(spec, data.train, data.n_features)
+    model = training.fit(spec, data.train, data.n_features, spread=True)
     scores = training.positive_probability(model, data.test)
     result = training.evaluate(scores)
     run_id = uuid.uuid4().hex[:16]
