@@ -2,9 +2,10 @@
 
 All jobs start from the prepared set (features, proxy labels and the
 preprocessed matrix of the transactions with a label), split 80/20 by class
-with a seeded hash order and cut into three class-balanced folds. The split
-rows are checkpointed to the shared checkpoint folder, which cuts their long
-lineage (features, segmentation, preprocessing) before the many fits.
+with a seeded hash order and cut into three class-balanced folds. The
+labelled matrix is checkpointed to the shared checkpoint folder, which cuts
+its long lineage (features, segmentation, preprocessing) before the split
+and the many fits.
 
 ``train_credit_model`` is the whole training job; run it with
 
@@ -18,6 +19,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,16 +57,19 @@ class TrainingData:
 
 
 def training_data(tx: DataFrame, seed: int = 42) -> TrainingData:
+    """The labelled matrix is checkpointed once (cutting the features,
+    segmentation and preprocessing lineage); the hash-ordered split and folds
+    are then derived from the checkpoint and kept for the fits."""
     featured = feats.create_features(tx)
     pre = fit_preprocessor(featured)
     labels = segments.segment_customers(tx, seed=seed).labels()
     n = len(pre.feature_names)
     rows = training.with_vectors(pre.transform(featured.join(labels, "customer_id", "inner")), n, LABEL)
-    rows = rows.withColumn("_tie", F.xxhash64(*[F.col(c) for c in featured.columns]))
+    rows = rows.withColumn("_tie", F.xxhash64(*[F.col(c) for c in featured.columns])).checkpoint(eager=True)
     split, quotas = splits.stratified_split(rows, LABEL, "transaction_id", seed=seed,
                                             tie_cols=["transaction_date", "customer_id", "_tie"])
-    split = split.checkpoint(eager=True)
-    split = split.coalesce(partitions_for(tx.sparkSession, sum(quotas.values()) * 5, TRAIN_ROWS_PER_PARTITION))
+    parts = partitions_for(tx.sparkSession, sum(quotas.values()) * 5, TRAIN_ROWS_PER_PARTITION)
+    split = split.coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK)
     train = splits.stratified_folds(split, quotas, LABEL)
     return TrainingData(pre, train, split.where(F.col("is_test")), n)
 
