@@ -172,11 +172,13 @@ def write_prepared(prep: PreparedSet, spark: SparkSession, output: str, mode: st
     header, the fitted preprocessor, and the feature names. By default an
     existing output is an error; ``mode="overwrite"`` replaces it."""
     names = prep.preprocessor.feature_names
-    table = prep.rows.select(*[F.col(FEATURES_COL)[i].alias(n) for i, n in enumerate(names)], LABEL)
     paths = {"processed_csv": f"{output}/processed", "preprocessor": f"{output}/preprocessor",
              "feature_names": f"{output}/feature_names", "matrix": f"{output}/matrix"}
-    table.write.mode(mode).option("header", True).option("escape", '"').csv(paths["processed_csv"])
+    # the matrix is computed once; the named CSV is derived from the written table
     prep.rows.write.mode(mode).parquet(paths["matrix"])
+    matrix = spark.read.parquet(paths["matrix"])
+    table = matrix.select(*[F.col(FEATURES_COL)[i].alias(n) for i, n in enumerate(names)], LABEL)
+    table.write.mode(mode).option("header", True).option("escape", '"').csv(paths["processed_csv"])
     prep.preprocessor.save(spark, paths["preprocessor"], mode)
     names_table(prep.preprocessor, spark, LABEL).coalesce(1).write.mode(mode) \
         .option("header", True).csv(paths["feature_names"])
