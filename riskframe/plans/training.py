@@ -166,7 +166,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "roundtrip")
     model = training.fit(DEFAULT_LR, data.train, data.n_features)
     pipeline = data.pipeline(model)
-    raw_cols = [c for c in data.test.columns if not c.startswith("_") and c not in (FEATURES_COL, "is_test")]
+    raw_cols = [c for c in data.test.columns if not c.startswith("_") and c not in (FEATURES_COL, "is_test", "fold")]
     before = training.positive_probability(pipeline, data.test.select(*raw_cols))
     before.select(*raw_cols, F.col("probability").alias("p0"), F.col("prediction").alias("c0")) \
         .write.mode("overwrite").parquet(f"{root}/scored")
