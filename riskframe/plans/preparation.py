@@ -101,6 +101,59 @@ STANDARD_SCALE_SQL = f"WITH {_NUMERIC_INPUTS_CTE}" + "\nUNION ALL\n".join(
 FROM x, (SELECT median({c}) AS m FROM x)""" for c in feats.NUMERIC_FEATURES)
 
 
+# Featured rows with keys, the eleven numeric inputs as doubles and the
+# categorical inputs, for the matrix statements below.
+_FEATURED_ROWS_CTE = """
+f AS (SELECT * REPLACE (CASE WHEN isnan(transaction_amount) THEN NULL ELSE transaction_amount END AS transaction_amount)
+      FROM transactions),
+c AS (SELECT customer_id, sum(transaction_amount) AS s, avg(transaction_amount) AS a,
+             count(transaction_amount) AS n, stddev_samp(transaction_amount) AS sd
+      FROM f WHERE customer_id IS NOT NULL GROUP BY customer_id),
+x AS (SELECT f.customer_id, f.transaction_id, f.transaction_date, f.gender, f.education, f.marital_status,
+             f.transaction_amount, CAST(f.age AS DOUBLE) AS age, f.income,
+             CAST(hour(f.transaction_date) AS DOUBLE) AS transaction_hour,
+             CAST(day(f.transaction_date) AS DOUBLE) AS transaction_day,
+             CAST(month(f.transaction_date) AS DOUBLE) AS transaction_month,
+             CAST(year(f.transaction_date) AS DOUBLE) AS transaction_year,
+             CASE WHEN f.customer_id IS NULL THEN NULL ELSE coalesce(c.s, 0.0) END AS total_transaction_amount,
+             c.a AS average_transaction_amount, CAST(c.n AS DOUBLE) AS transaction_count,
+             coalesce(c.sd, 0.0) AS std_dev_transaction_amounts
+      FROM f LEFT JOIN c ON f.customer_id = c.customer_id)
+"""
+
+
+def _matrix_sql() -> str:
+    """The preprocessed matrix in SQL: fitted medians, means, scales, modes and
+    sorted category lists, then one features list per row."""
+    nums = feats.NUMERIC_FEATURES
+    cats = feats.CATEGORICAL_FEATURES
+    med = ", ".join(f"median({c}) AS m_{c}" for c in nums)
+    modes = ", ".join(
+        f"(SELECT {c} FROM x WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} COLLATE C LIMIT 1) "
+        f"AS mode_{c}, (SELECT list_sort(list(DISTINCT {c})) FROM x WHERE {c} IS NOT NULL) AS cats_{c}"
+        for c in cats)
+    scale = ", ".join(
+        f"avg(coalesce({c}, m_{c})) AS mu_{c}, "
+        f"CASE WHEN stddev_pop(coalesce({c}, m_{c})) = 0 THEN 1.0 ELSE stddev_pop(coalesce({c}, m_{c})) END AS sc_{c}"
+        for c in nums)
+    num_values = ", ".join(f"(coalesce({c}, m_{c}) - mu_{c}) / sc_{c}" for c in nums)
+    hot = ", ".join(
+        f"list_transform(cats_{c}, lambda v: CASE WHEN coalesce({c}, mode_{c}) = v THEN 1.0 ELSE 0.0 END)"
+        for c in cats)
+    names = ", ".join(f"list_transform(cats_{c}, lambda v: 'cat__{c}_' || v)" for c in cats)
+    num_names = ", ".join(f"'num__{c}'" for c in nums)
+    return (f"WITH {_FEATURED_ROWS_CTE}, med AS (SELECT {med} FROM x), "
+            f"fit AS (SELECT med.*, {modes}, {scale} FROM x, med GROUP BY ALL), "
+            f"mx AS (SELECT x.customer_id, x.transaction_id, x.transaction_date, "
+            f"list_concat([{num_values}], {hot}) AS features, "
+            f"list_concat([{num_names}], {names}) AS names FROM x, fit)")
+
+
+MATRIX_CTE = _matrix_sql()
+
+PREPROCESS_FIT_TRANSFORM_SQL = MATRIX_CTE + "\nSELECT customer_id, transaction_id, transaction_date, features FROM mx"
+
+
 # ------------------------------------------------------------- the matrix
 
 def preprocess_fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
