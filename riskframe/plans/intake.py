@@ -33,15 +33,16 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/transactions")
 
 
-_MISSING = ", ".join("'" + t + "'" for t in
+MISSING_SQL = ", ".join("'" + t + "'" for t in
                      ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
                       "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"])
 _TS = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[ T]([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]+))?"
        r"(?:Z|[+-][0-9]{2}:[0-9]{2})?)?$")
 
 
-def _typed(c: str, kind: str) -> str:
-    m = f"({c} IN ({_MISSING}))"
+def typed_column_sql(c: str, kind: str) -> str:
+    """SQL for one typed field of landed CSV text (missing tokens are null)."""
+    m = f"({c} IN ({MISSING_SQL}))"
     if kind == "int":
         v = f"CASE WHEN regexp_matches({c}, '^[+-]?[0-9]+$') THEN TRY_CAST({c} AS BIGINT) END"
     elif kind == "dbl":
@@ -62,10 +63,10 @@ _UPLOAD_KINDS = [("customer_id", "int"), ("transaction_id", "int"), ("transactio
                  ("education", "str"), ("marital_status", "str"), ("target", "int")]
 
 READ_UPLOAD_CSV_SQL = (
-    "WITH p AS (SELECT upload_row_id, " + ", ".join(_typed(c, k) for c, k in _UPLOAD_KINDS) +
+    "WITH p AS (SELECT upload_row_id, " + ", ".join(typed_column_sql(c, k) for c, k in _UPLOAD_KINDS) +
     ", " + ", ".join(f"{c} AS raw_{c}" for c, _ in _UPLOAD_KINDS) + " FROM raw_uploads)\n"
     "SELECT upload_row_id, " + ", ".join(c for c, _ in _UPLOAD_KINDS) + ", list_filter([" +
-    ", ".join(f"CASE WHEN {c} IS NULL AND raw_{c} NOT IN ({_MISSING}) THEN '{c}' END"
+    ", ".join(f"CASE WHEN {c} IS NULL AND raw_{c} NOT IN ({MISSING_SQL}) THEN '{c}' END"
               for c, k in _UPLOAD_KINDS if k != "str") +
     "], lambda x: x IS NOT NULL) AS bad_fields FROM p")
 

@@ -20,6 +20,7 @@ from riskframe.operators import features as feats
 from riskframe.operators import segments
 from riskframe.operators.preprocess import (FEATURES_COL, Preprocessor, fit_preprocessor,
                                             matrix_feature_names as names_table, one_hot_lookup)
+from riskframe.plans import intake
 from riskframe.session import build_session, work_dir
 from riskframe.sources.tables import read_table
 from riskframe.sources.upload_csv import read_scoring_lines
@@ -122,9 +123,9 @@ x AS (SELECT f.customer_id, f.transaction_id, f.transaction_date, f.gender, f.ed
 """
 
 
-def _matrix_sql() -> str:
-    """The preprocessed matrix in SQL: fitted medians, means, scales, modes and
-    sorted category lists, then one features list per row."""
+def _fit_sql() -> str:
+    """CTEs of the featured history (``x``) and the fitted numbers (``fit``):
+    medians, means, scales, modes and sorted category lists."""
     nums = feats.NUMERIC_FEATURES
     cats = feats.CATEGORICAL_FEATURES
     med = ", ".join(f"median({c}) AS m_{c}" for c in nums)
@@ -136,21 +137,84 @@ def _matrix_sql() -> str:
         f"avg(coalesce({c}, m_{c})) AS mu_{c}, "
         f"CASE WHEN stddev_pop(coalesce({c}, m_{c})) = 0 THEN 1.0 ELSE stddev_pop(coalesce({c}, m_{c})) END AS sc_{c}"
         for c in nums)
+    return (f"{_FEATURED_ROWS_CTE}, med AS (SELECT {med} FROM x), "
+            f"fit AS (SELECT med.*, {modes}, {scale} FROM x, med GROUP BY ALL)")
+
+
+def _features_sql() -> tuple[str, str]:
+    """The features list and the names list of a featured row joined with ``fit``."""
+    nums = feats.NUMERIC_FEATURES
+    cats = feats.CATEGORICAL_FEATURES
     num_values = ", ".join(f"(coalesce({c}, m_{c}) - mu_{c}) / sc_{c}" for c in nums)
     hot = ", ".join(
         f"list_transform(cats_{c}, lambda v: CASE WHEN coalesce({c}, mode_{c}) = v THEN 1.0 ELSE 0.0 END)"
         for c in cats)
     names = ", ".join(f"list_transform(cats_{c}, lambda v: 'cat__{c}_' || v)" for c in cats)
     num_names = ", ".join(f"'num__{c}'" for c in nums)
-    return (f"WITH {_FEATURED_ROWS_CTE}, med AS (SELECT {med} FROM x), "
-            f"fit AS (SELECT med.*, {modes}, {scale} FROM x, med GROUP BY ALL), "
-            f"mx AS (SELECT x.customer_id, x.transaction_id, x.transaction_date, "
-            f"list_concat([{num_values}], {hot}) AS features, "
-            f"list_concat([{num_names}], {names}) AS names FROM x, fit)")
+    return f"list_concat([{num_values}], {hot})", f"list_concat([{num_names}], {names})"
+
+
+def _matrix_sql() -> str:
+    features, names = _features_sql()
+    return (f"WITH {_fit_sql()}, mx AS (SELECT x.customer_id, x.transaction_id, x.transaction_date, "
+            f"{features} AS features, {names} AS names FROM x, fit)")
 
 
 MATRIX_CTE = _matrix_sql()
 
+MATRIX_FEATURE_NAMES_SQL = MATRIX_CTE + """
+SELECT CAST(i AS INTEGER) AS position, n[i] AS feature_name
+FROM (SELECT n, unnest(range(1, len(n) + 1)) AS i
+      FROM (SELECT list_append(any_value(names), 'is_high_risk') AS n FROM mx))
+"""
+
+_SCORING_KINDS = [("customer_id", "int"), ("transaction_amount", "dbl"), ("transaction_date", "ts"),
+                  ("age", "int"), ("income", "dbl"), ("gender", "str"), ("education", "str"),
+                  ("marital_status", "str")]
+
+# Typed lines of the scoring batch with the fields that did not parse.
+SCORE_BATCH_LINES_CTE = (
+    "sbt AS (SELECT batch_row_id, source_file, line_no, "
+    + ", ".join(intake.typed_column_sql(c, k) for c, k in _SCORING_KINDS) + ", "
+    + ", ".join(f"{c} AS raw_{c}" for c, _ in _SCORING_KINDS) + " FROM score_batch), "
+    "sb AS (SELECT *, list_filter(["
+    + ", ".join(f"CASE WHEN {c} IS NULL AND raw_{c} NOT IN ({intake.MISSING_SQL}) THEN '{c}' END"
+                for c, k in _SCORING_KINDS if k != "str")
+    + "], lambda x: x IS NOT NULL) AS bad_fields FROM sbt)")
+
+
+def _batch_matrix_sql() -> str:
+    features, names = _features_sql()
+    return (f"WITH {_fit_sql()}, {SCORE_BATCH_LINES_CTE}, "
+            "acc AS (SELECT * FROM sb WHERE len(bad_fields) = 0), "
+            "c2 AS (SELECT customer_id, sum(transaction_amount) AS s, avg(transaction_amount) AS a, "
+            "count(transaction_amount) AS n, stddev_samp(transaction_amount) AS sd "
+            "FROM acc WHERE customer_id IS NOT NULL GROUP BY customer_id), "
+            "x2 AS (SELECT acc.batch_row_id, acc.customer_id, acc.gender, acc.education, acc.marital_status, "
+            "acc.transaction_amount, CAST(acc.age AS DOUBLE) AS age, acc.income, "
+            "CAST(hour(acc.transaction_date) AS DOUBLE) AS transaction_hour, "
+            "CAST(day(acc.transaction_date) AS DOUBLE) AS transaction_day, "
+            "CAST(month(acc.transaction_date) AS DOUBLE) AS transaction_month, "
+            "CAST(year(acc.transaction_date) AS DOUBLE) AS transaction_year, "
+            "CASE WHEN acc.customer_id IS NULL THEN NULL ELSE coalesce(c2.s, 0.0) END AS total_transaction_amount, "
+            "c2.a AS average_transaction_amount, CAST(c2.n AS DOUBLE) AS transaction_count, "
+            "coalesce(c2.sd, 0.0) AS std_dev_transaction_amounts "
+            "FROM acc LEFT JOIN c2 ON acc.customer_id = c2.customer_id), "
+            f"bx AS (SELECT x2.batch_row_id, x2.customer_id, {features} AS features, {names} AS names "
+            "FROM x2, fit)")
+
+
+BATCH_MATRIX_CTE = _batch_matrix_sql()
+
+PREPROCESS_APPLY_SQL = BATCH_MATRIX_CTE + "\nSELECT batch_row_id, features FROM bx"
+
+ONE_HOT_SQL = (f"WITH {_fit_sql()}, {SCORE_BATCH_LINES_CTE}\n" + "\nUNION ALL\n".join(
+    f"""SELECT batch_row_id, '{c}' AS column_name, coalesce({c}, mode_{c}) AS value,
+       CASE WHEN list_contains(cats_{c}, coalesce({c}, mode_{c})) THEN 'cat__{c}_' || coalesce({c}, mode_{c}) END
+         AS feature_name
+FROM sb, fit""" for c in feats.CATEGORICAL_FEATURES))
+
+
 PREPROCESS_FIT_TRANSFORM_SQL = MATRIX_CTE + "\nSELECT customer_id, transaction_id, transaction_date, features FROM mx"
 
 
