@@ -123,13 +123,20 @@ def _fit_one(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float,
                      float(model.summary.trainingCost), seed)
 
 
+def _moved(old, new, rel: float = 1e-12) -> bool:
+    """Whether any centre coordinate moved beyond summation-order noise (the
+    order in which a cluster merges partial sums may differ between runs)."""
+    return any(abs(a - b) > rel * max(1.0, abs(a), abs(b))
+               for c_old, c_new in zip(old, new) for a, b in zip(c_old, c_new))
+
+
 def _refine_to_fixed_point(points: DataFrame, cols: list[str], centers, max_steps: int = 100):
     """Lloyd steps until the centres stop moving, so every point is nearest to
     the mean of its own cluster."""
     for _ in range(max_steps):
         new = _cluster_means(points, cols, centers, len(centers))
-        if new == centers:
-            return centers
+        if not _moved(centers, new):
+            return new
         centers = new
     return centers
 
