@@ -3,6 +3,7 @@ transaction table."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import ingest
@@ -26,10 +27,12 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the upload lines into the transaction table; rejected lines go to
     a quarantine table. Returns the merged table as written."""
     out = work_dir(spark, "ingest")
-    parsed = parsed_uploads(spark, data_dir)
+    # the landed lines are parsed once for the quarantine and the merge
+    parsed = parsed_uploads(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     ingest.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     merged = ingest.merge_uploads(read_table(spark, data_dir, "transactions"), parsed)
     merged.write.mode("overwrite").parquet(f"{out}/transactions")
+    parsed.unpersist()
     return spark.read.parquet(f"{out}/transactions")
 
 
