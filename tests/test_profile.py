@@ -142,3 +142,15 @@ def test_schema_profile_and_columns_by_type(spark):
                   (4, "t", "timestamp_ntz", 0, 1)]
     kinds = [(r["position"], r["kind"]) for r in profile.columns_by_type(df).orderBy("position").collect()]
     assert kinds == [(1, "numeric"), (2, "text"), (3, "numeric")]
+
+
+def test_profiles_of_a_table_without_numeric_or_text_columns(spark):
+    only_text = spark.createDataFrame([("a",), ("b",)], "s STRING")
+    only_num = spark.createDataFrame([(1.0,), (2.0,)], "x DOUBLE")
+    assert profile.describe(only_text).count() == 0
+    assert profile.histogram(only_text).count() == 0
+    assert profile.kde(only_text).count() == 0
+    assert profile.correlation_matrix(only_text).count() == 0
+    assert profile.box_outliers(only_text).count() == 0
+    assert profile.value_counts(only_num).count() == 0
+    assert profile.eda_report(only_num.withColumn("k", F.lit(1)), key="k").count() > 0
