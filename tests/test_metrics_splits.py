@@ -97,3 +97,21 @@ def test_unit_split_keeps_customers_whole(spark):
     assert all(r["sides"] == 1 for r in per)
     assert out.select("customer_id").distinct().where(F.col("customer_id").isNotNull()).count() == 40
     assert out.where("is_test").select("customer_id").distinct().count() == 8
+
+
+def test_quota_properties():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.dictionaries(st.integers(0, 5), st.integers(1, 10_000), min_size=1, max_size=6))
+    def check(counts):
+        q = splits.class_quotas(counts)
+        n = sum(counts.values())
+        t = math.ceil(n * 2 / 10)
+        assert sum(q.values()) == t
+        for c, k in counts.items():
+            exact = k * t / n
+            assert math.floor(exact) <= q[c] <= math.floor(exact) + 1 and q[c] <= k
+
+    check()

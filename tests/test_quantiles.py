@@ -43,3 +43,19 @@ def test_one_value_repeated(spark):
     df = _frame(spark, [5.0] * 3000 + [7.0])
     got = order_statistics(df, {"x": F.col("x")}, {"x": [0, 1500, 3000]}, {"x": 3001}, limit=10, accuracy=20)
     assert got == {("x", 0): 5.0, ("x", 1500): 5.0, ("x", 3000): 7.0}
+
+
+def test_several_columns_through_the_large_path(spark, monkeypatch):
+    import riskframe.functions.quantiles as Q
+    monkeypatch.setattr(Q, "EXACT_BUFFER_LIMIT", 5)
+    rnd = random.Random(3)
+    rows = [(rnd.random(), None if i % 3 == 0 else float(i % 11), None) for i in range(900)]
+    df = spark.createDataFrame(rows, "a DOUBLE, b DOUBLE, c DOUBLE")
+    values = {c: F.col(c) for c in "abc"}
+    counts = {c: df.where(F.col(c).isNotNull()).count() for c in "abc"}
+    q = exact_quantiles(df, values, [0.0, 0.3, 1.0], counts)
+    a = [r[0] for r in rows]
+    b = [r[1] for r in rows if r[1] is not None]
+    assert all(math.isclose(x, y) for x, y in zip(q["a"], np.quantile(a, [0.0, 0.3, 1.0])))
+    assert all(math.isclose(x, y) for x, y in zip(q["b"], np.quantile(b, [0.0, 0.3, 1.0])))
+    assert q["c"] == [None, None, None]
