@@ -5,8 +5,8 @@ import math
 
 import pandas as pd
 
-# Fixture A: seven transactions of four customers (amounts, dates and
-# attributes as in the original unit test of the feature step).
+# Fixture A: seven made-up transactions of four customers with known
+# aggregates, RFM values and segments.
 FIXTURE_A = [
     (1, 101, 100.0, "2023-01-15 10:30:00", 35, 50000.0, "Male", "Bachelor", "Married", 0),
     (1, 102, 200.0, "2023-01-16 12:00:00", 35, 50000.0, "Male", "Bachelor", "Married", 0),
