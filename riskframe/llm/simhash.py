@@ -62,6 +62,9 @@ def _signed(bits: int) -> int:
 def bucket_keys(print_: Column, max_bits: int, segments: int) -> Column:
     """The values under which a fingerprint is filed. Some segment of two linked ones
     differs in at most max_bits / segments bits; balls of half that radius then meet."""
+    def around(segment: Column, ball: list[int]) -> Column:
+        return F.transform(F.lit(ball), lambda flips: segment.bitwiseXOR(flips))
+
     nearest = max_bits // segments
     keys = []
     for s in range(segments):
@@ -69,7 +72,7 @@ def bucket_keys(print_: Column, max_bits: int, segments: int) -> Column:
         ball = [_signed(sum(1 << b for b in flipped))
                 for r in range((nearest + 1) // 2 + 1) for flipped in combinations(bits, r)]
         segment = print_.bitwiseAND(F.lit(_signed(sum(1 << b for b in bits))))
-        keys.append(F.transform(F.lit(ball), lambda flips, segment=segment: segment.bitwiseXOR(flips)))
+        keys.append(around(segment, ball))
     return F.concat(*keys)
 
 
