@@ -48,7 +48,7 @@ def positioned(df: DataFrame, order: list[Column], name: str) -> DataFrame:
     its range, and ranges split where the whole order differs, so a value shared by
     many rows does not land in one task if later parts of the order tell them apart.
     """
-    part, place, start = (unused_name(df, c) for c in ("_part", "_place", "_start"))
+    part, place, start = (f"_{name}_{c}" for c in ("part", "row", "start"))
     ranged = stored(df.repartitionByRange(*order).sortWithinPartitions(*order)
                     .withColumn(part, F.spark_partition_id())
                     .withColumn(place, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
