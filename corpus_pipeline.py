@@ -15,7 +15,7 @@ from riskframe.llm.packing import pack_documents
 from riskframe.llm.queries import byte_bpe, held_out
 from riskframe.llm.secret_scan import secrets
 from riskframe.llm.simhash import one_per_group
-from riskframe.llm.storage import unused_name
+from riskframe.llm.storage import join_side, unused_name
 from riskframe.session import work_dir
 from riskframe.sources.tables import read_table
 
@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     key = unused_name(docs, "_text_hash")
     keyed = docs.withColumn(key, F.xxhash64("text"))
     leaked = leaked_items(keyed, read_table(spark, sf_dir, "benchmark"), id_col=key).select(key).distinct()
-    return keyed.join(leaked, key, "left_anti").select(docs.columns)
+    return keyed.join(join_side(leaked), key, "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.storage import stored
+from riskframe.llm.storage import join_side
 
 WINDOW_WORDS = 5
 # Windows in line that make a leak. A shared run of 3 * 5 - 1 = 14 words always has two.
@@ -77,14 +77,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORD
     and less than ``least_windows * words`` never is. Null and short texts on either
     side match nothing. Documents with the same id, or none, are reported as one.
     """
-    # Stored, so that the choice below rests on the true number of rows.
-    windows = stored(item_windows(benchmark, words, item_id_col, item_text_col))
-    side = F.broadcast(windows) if windows.count() <= BROADCAST_WINDOWS else windows
+    windows = join_side(item_windows(benchmark, words, item_id_col, item_text_col), BROADCAST_WINDOWS)
     met = (docs.select(F.col(id_col).alias("id"), F.posexplode(word_windows(F.col(text_col), words)).alias("nth", "window"))
            .select("id", "nth", plain(F.col("window")).alias("doc_words"))
            .withColumn("doc_pattern", template(F.col("doc_words")))
            .withColumn("hash", F.xxhash64("doc_pattern"))
-           .join(side, "hash").where("doc_pattern = pattern")
+           .join(windows, "hash").where("doc_pattern = pattern")
            .select("id", "item_id", "item_at", (F.col("nth") * words - F.col("item_at")).alias("line"),
                    F.arrays_zip("item_slots", slots(F.col("doc_words"), F.col("pattern")).alias("doc_slots")).alias("pairs")))
     # A line has each window of its item once, so what is gathered is as long as the item.

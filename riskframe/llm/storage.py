@@ -15,6 +15,13 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_side(df: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+    """``df`` stored, as one side of a join: broadcast if it has at most so many rows by
+    count, else left to a shuffle. For narrow rows of numbers and short strings."""
+    kept = stored(df)
+    return F.broadcast(kept) if kept.count() <= broadcast_rows else kept
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores in front until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
