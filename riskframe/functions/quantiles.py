@@ -1,22 +1,14 @@
 """Exact quantiles without holding a column in one place.
 
-Spark's exact ``percentile`` keeps every distinct value of the column in one
-aggregation buffer. Here each wanted order statistic (the values at ranks
-floor and ceil of (n - 1) p) is located by narrowing a value bracket:
-
-1. a mergeable quantile sketch (``percentile_approx``) proposes bounds just
-   below and just above the wanted ranks inside the current bracket;
-2. exact counts of the values below the lower bound and at or below the
-   upper bound decide which bounds are safe, so the closed bracket always
-   still holds the wanted ranks;
-3. once a bracket holds at most ``limit`` distinct values, its (value, count)
-   pairs are collected and the ranks are read off exactly.
-
-Every pass is one aggregate over the table for all columns and quantiles at
-once. Each sketch pass shrinks a bracket by about the sketch accuracy, so a
-trillion-row column needs a few passes. A column whose value count (taken
-beforehand) is at most ``EXACT_BUFFER_LIMIT`` uses Spark's exact percentile
-directly, since its buffer is then bounded.
+Each wanted order statistic (the values at ranks floor and ceil of (n - 1) p) has an
+open bracket of values in which it lies, at first the whole column. While a bracket
+holds more than ``limit`` values it is narrowed: a mergeable sketch proposes two values
+near the wanted rank, and exact counts below and up to each of them tell whether one of
+them is the wanted value or on which side it lies. Both then leave the bracket, so the
+search always ends, however many rows share a value. What is left is sorted.
+
+A pass is one aggregate over the table for all columns and quantiles at once, and
+shrinks brackets by about the sketch's accuracy: a trillion rows take a few passes.
 """
 
 from __future__ import annotations
@@ -27,142 +19,93 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-COLLECT_LIMIT = 1_000
-# Columns with at most this many values use Spark's exact percentile, whose
-# buffer holds every distinct value: its size is bounded by this count.
-EXACT_BUFFER_LIMIT = 1_000_000
+# Values of a bracket that one aggregation buffer may sort.
+SORTED_VALUES = 250_000
 SKETCH_ACCURACY = 10_000
-MAX_PASSES = 8
 
 
 @dataclass
 class _Target:
     column: str
-    r1: int             # first wanted 0-based rank
-    r2: int             # last wanted rank (r1 or r1 + 1)
-    lo: float | None    # values < lo are below the bracket (None: no lower bound)
-    hi: float | None    # values > hi are above the bracket (None: no upper bound)
-    below: int          # number of values < lo
-    inside: int         # number of values in [lo, hi]
-    done: bool = False
+    rank: int           # wanted 0-based rank in the bracket
+    inside: int         # values in the bracket
+    low: float | None = None    # the bracket holds values above low and below high
+    high: float | None = None
+    value: float | None = None
 
 
 def _in_bracket(v: Column, t: _Target) -> Column:
     cond = v.isNotNull()
-    if t.lo is not None:
-        cond = cond & (v >= F.lit(t.lo))
-    if t.hi is not None:
-        cond = cond & (v <= F.lit(t.hi))
+    if t.low is not None:
+        cond = cond & (v > F.lit(t.low))
+    if t.high is not None:
+        cond = cond & (v < F.lit(t.high))
     return cond
 
 
+def _narrow(t: _Target, bound: float, below: int, up_to: int) -> None:
+    """Take a value out of the bracket, given the bracket's values below and up to it."""
+    if below <= t.rank < up_to:
+        t.value = bound
+    elif t.rank >= up_to:
+        t.low, t.rank, t.inside = bound, t.rank - up_to, t.inside - up_to
+    else:
+        t.high, t.inside = bound, below
+
+
 def order_statistics(df: DataFrame, values: dict[str, Column], ranks: dict[str, list[int]],
-                     counts: dict[str, int], limit: int = COLLECT_LIMIT,
+                     counts: dict[str, int], limit: int = SORTED_VALUES,
                      accuracy: int = SKETCH_ACCURACY) -> dict[tuple[str, int], float]:
     """Exact values at the given 0-based ranks of each column's non-null
     values (``counts`` holds the non-null counts)."""
-    targets: list[_Target] = []
-    for c, rs in ranks.items():
-        for r in sorted(set(rs)):
-            if 0 <= r < counts[c]:
-                targets.append(_Target(c, r, r, None, None, 0, counts[c]))
-    # Merge each rank with the next one when they are adjacent (the two
-    # neighbours of an interpolated quantile share a bracket).
-    merged: list[_Target] = []
-    for t in targets:
-        if merged and merged[-1].column == t.column and t.r1 == merged[-1].r2 + 1 and merged[-1].r1 == merged[-1].r2:
-            merged[-1].r2 = t.r1
-        else:
-            merged.append(t)
-    targets = merged
+    found = {(c, r): _Target(c, r, counts[c]) for c, rs in ranks.items() for r in set(rs) if 0 <= r < counts[c]}
     margin = 2.0 / accuracy
-    for _ in range(MAX_PASSES):
-        open_ = [t for t in targets if not t.done and t.inside > limit]
-        if not open_:
-            break
-        aggs = []
-        for i, t in enumerate(open_):
-            v = values[t.column]
-            qa = min(1.0, max(0.0, (t.r1 - t.below) / t.inside - margin))
-            qb = min(1.0, max(0.0, (t.r2 + 1 - t.below) / t.inside + margin))
-            aggs.append(F.percentile_approx(F.when(_in_bracket(v, t), v), [qa, qb], accuracy).alias(f"b{i}"))
-            aggs.append(F.approx_count_distinct(F.when(_in_bracket(v, t), v), 0.02).alias(f"d{i}"))
-        bounds = df.agg(*aggs).first()
-        checks = []
-        for i, t in enumerate(open_):
-            v = values[t.column]
-            a, b = (float(x) for x in bounds[f"b{i}"])
-            checks += [F.count_if(_in_bracket(v, t) & (v < F.lit(a))).alias(f"a{i}"),
-                       F.count_if(_in_bracket(v, t) & (v <= F.lit(b))).alias(f"z{i}")]
-        counted = df.agg(*checks).first()
-        for i, t in enumerate(open_):
-            a, b = (float(x) for x in bounds[f"b{i}"])
-            lt_a, le_b = counted[f"a{i}"], counted[f"z{i}"]
-            new_lo, new_below = t.lo, t.below
-            new_hi, new_top = t.hi, t.below + t.inside
-            # a bound equal to the wanted value is safe on both sides, so ties
-            # at the wanted value cannot stall the narrowing
-            if t.below + lt_a <= t.r1:
-                new_lo, new_below = a, t.below + lt_a
-            if t.below + le_b >= t.r2 + 1:
-                new_hi, new_top = b, t.below + le_b
-            shrunk = (new_top - new_below) < t.inside
-            t.lo, t.below, t.hi, t.inside = new_lo, new_below, new_hi, new_top - new_below
-            if not shrunk and bounds[f"d{i}"] <= limit:
-                t.done = True  # few distinct values (heavy ties): collect them as they are
-    return _read_off(df, values, targets, limit)
-
-
-def _read_off(df: DataFrame, values: dict[str, Column], targets: list[_Target],
-              limit: int) -> dict[tuple[str, int], float]:
-    """Collect the (value, count) pairs of every bracket and read the ranks."""
-    out: dict[tuple[str, int], float] = {}
-    if not targets:
-        return out
-    structs = [F.struct(F.lit(i).alias("t"), F.when(_in_bracket(values[t.column], t), values[t.column]).alias("v"))
-               for i, t in enumerate(targets)]
-    grouped = (df.select(F.inline(F.array(*structs))).where(F.col("v").isNotNull())
-               .groupBy("t", "v").count())
-    rows = grouped.collect()
-    per: dict[int, list] = {}
-    for r in rows:
-        per.setdefault(r["t"], []).append((r["v"], r["count"]))
-    for i, t in enumerate(targets):
-        seen = t.below
-        pairs = sorted(per.get(i, []))
-        if len(pairs) > 4 * limit:
-            raise RuntimeError(f"quantile bracket of {t.column} did not narrow ({len(pairs)} values)")
-        for v, k in pairs:
-            for r in range(t.r1, t.r2 + 1):
-                if seen <= r < seen + k:
-                    out[(t.column, r)] = float(v)
-            seen += k
-    return out
+    while wide := [t for t in found.values() if t.value is None and t.inside > limit]:
+        near = df.agg(*[F.percentile_approx(
+            F.when(_in_bracket(values[t.column], t), values[t.column]),
+            [max(0.0, t.rank / t.inside - margin), min(1.0, (t.rank + 1) / t.inside + margin)],
+            accuracy).alias(f"b{i}") for i, t in enumerate(wide)]).first()
+        bounds = [sorted({float(x) for x in near[i]}) for i in range(len(wide))]
+        counted = df.agg(*[F.count_if(_in_bracket(values[t.column], t) & cond)
+                           for t, bs in zip(wide, bounds) for b in bs
+                           for cond in (values[t.column] < b, values[t.column] <= b)]).first()
+        at = iter(counted)
+        for t, bs in zip(wide, bounds):
+            below = [(b, next(at), next(at)) for b in bs]
+            gone = 0
+            for b, less, up_to in below:
+                if t.value is None and (t.high is None or b < t.high):
+                    before = t.inside
+                    _narrow(t, b, less - gone, up_to - gone)
+                    gone += before - t.inside if t.low == b else 0
+    # Ranks that share a bracket share its sorted values.
+    rest: dict[tuple, list[_Target]] = {}
+    for t in found.values():
+        if t.value is None:
+            rest.setdefault((t.column, t.low, t.high), []).append(t)
+    if rest:
+        row = df.agg(*[_at_ranks(F.when(_in_bracket(values[ts[0].column], ts[0]), values[ts[0].column]), ts)
+                       for ts in rest.values()]).first()
+        for ts, got in zip(rest.values(), row):
+            for t, v in zip(ts, got):
+                t.value = float(v)
+    return {key: t.value for key, t in found.items()}
+
+
+def _at_ranks(inside: Column, targets: list[_Target]) -> Column:
+    ordered = F.sort_array(F.collect_list(inside))
+    return F.array(*[F.get(ordered, F.lit(t.rank)) for t in targets])
 
 
 def exact_quantiles(df: DataFrame, values: dict[str, Column], probs: list[float],
                     counts: dict[str, int]) -> dict[str, list[float | None]]:
     """Linearly interpolated quantiles at position (n - 1) p of each column's
     non-null values; None for a column without values."""
-    out: dict[str, list[float | None]] = {c: [None] * len(probs) for c, n in counts.items() if not n}
-    small = [c for c, n in counts.items() if 0 < n <= EXACT_BUFFER_LIMIT]
-    large = [c for c, n in counts.items() if n > EXACT_BUFFER_LIMIT]
-    if small:
-        row = df.agg(*[F.percentile(values[c], probs).alias(f"p{i}") for i, c in enumerate(small)]).first()
-        for i, c in enumerate(small):
-            out[c] = [float(x) for x in row[f"p{i}"]]
-    if large:
-        ranks = {}
-        for c in large:
-            pos = [(counts[c] - 1) * p for p in probs]
-            ranks[c] = [r for x in pos for r in (math.floor(x), math.ceil(x))]
-        stats = order_statistics(df, values, ranks, {c: counts[c] for c in large})
-        for c in large:
-            qs = []
-            for p in probs:
-                pos = (counts[c] - 1) * p
-                lo, hi = math.floor(pos), math.ceil(pos)
-                vlo, vhi = stats[(c, lo)], stats[(c, hi)]
-                qs.append(vlo + (pos - lo) * (vhi - vlo))
-            out[c] = qs
-    return {c: out[c] for c in counts}
+    places = {c: [(n - 1) * p for p in probs] for c, n in counts.items() if n}
+    stats = order_statistics(df, values, {c: [r for x in xs for r in (math.floor(x), math.ceil(x))]
+                                          for c, xs in places.items()}, counts)
+
+    def at(c: str, x: float) -> float:
+        low, high = stats[(c, math.floor(x))], stats[(c, math.ceil(x))]
+        return low + (x - math.floor(x)) * (high - low)
+    return {c: [at(c, x) for x in places[c]] if n else [None] * len(probs) for c, n in counts.items()}

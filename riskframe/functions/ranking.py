@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 # Rows per bucket aimed for; one bucket is sorted by one task.
 TARGET_BUCKET_ROWS = 2_000_000
-MAX_BUCKETS = 100_000
 
 
 def _offsets_expr(bucket: Column, counts: dict, n_buckets: int) -> Column:
@@ -37,11 +36,11 @@ def range_buckets(df: DataFrame, order_col: str, name: str = "_bucket",
     non-null). Boundaries come from approximate quantiles; exactness of later
     positions does not depend on them, only bucket sizes do."""
     n = df.count()
-    n_buckets = max(1, min(MAX_BUCKETS, math.ceil(n / target_rows)))
+    n_buckets = max(1, math.ceil(n / target_rows))
     if n_buckets == 1:
         return df.withColumn(name, F.lit(0)), 1
     probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, 10_000)).first()[0]
+    cuts = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, max(10_000, 10 * n_buckets))).first()[0]
     splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket_d")
     out = (bucketizer.transform(df.withColumn("_order_value", F.col(order_col).cast("double")))

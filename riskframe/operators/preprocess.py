@@ -69,7 +69,8 @@ def fit_statistics(df: DataFrame, numeric: list[str], categorical: list[str],
         v = values[c]
         if not exact:
             aggs.append(F.percentile_approx(v, 0.5, accuracy).cast("double").alias(f"med{i}"))
-        aggs += [F.count(v).alias(f"c{i}"), F.avg(v).alias(f"mu{i}"), F.var_pop(v).alias(f"vp{i}")]
+        aggs += [F.count(v).alias(f"c{i}"), F.avg(v).alias(f"mu{i}"), F.var_pop(v).alias(f"vp{i}"),
+                 (F.min(v) == F.max(v)).alias(f"same{i}")]
     for i, c in enumerate(categorical):
         aggs += [F.mode(F.col(c), deterministic=True).alias(f"mode{i}"),
                  F.count_if(F.col(c).isNull()).alias(f"nul{i}"),
@@ -91,6 +92,8 @@ def fit_statistics(df: DataFrame, numeric: list[str], categorical: list[str],
         m2_all = m2 + delta * delta * cnt * k / n
         var = m2_all / n
         scale = var ** 0.5 if var > 0 else 1.0
+        if row[f"same{i}"]:  # sums of equal values round; the column is constant all the same
+            mean, scale = med, 1.0
         nums.append(NumericFit(c, med, k, mean, scale))
     cats = [CategoricalFit(c, row[f"mode{i}"], row[f"nul{i}"], sorted(row[f"cats{i}"] or []))
             for i, c in enumerate(categorical)]

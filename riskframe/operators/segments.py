@@ -130,15 +130,14 @@ def _moved(old, new, rel: float = 1e-12) -> bool:
                for c_old, c_new in zip(old, new) for a, b in zip(c_old, c_new))
 
 
-def _refine_to_fixed_point(points: DataFrame, cols: list[str], centers, max_steps: int = 100):
+def _refine_to_fixed_point(points: DataFrame, cols: list[str], centers):
     """Lloyd steps until the centres stop moving, so every point is nearest to
-    the mean of its own cluster."""
-    for _ in range(max_steps):
+    the mean of its own cluster. Each step lowers the cost, so it ends."""
+    while True:
         new = _cluster_means(points, cols, centers, len(centers))
         if not _moved(centers, new):
             return new
         centers = new
-    return centers
 
 
 def kmeans_best_of(scaled: DataFrame, k: int = 3, seed: int = 42, n_starts: int = 10,

@@ -34,15 +34,15 @@ best AS (SELECT lr.session_id,
 SELECT_BEST_MODEL_SQL = f"WITH {_FINALISTS_CTE} SELECT session_id, run_name, run_id, roc_auc FROM best"
 
 
-def register_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def register_best_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Register the winner of the latest complete session as the next version
     of CreditRiskModel: append it to a copy of the registry and store the
-    winning run's record under the version's path."""
+    winning run's record under the version's path. Registrations made earlier
+    below the same ``root`` count, so each gets a version of its own."""
     runs = read_table(spark, data_dir, "training_runs")
-    events = read_table(spark, data_dir, "model_registry")
-    new = registry.register_winner(runs, events)
-    out = work_dir(spark, "registry")
-    return run_store.publish_version(spark, new, events, runs, out)
+    root = root or work_dir(spark, "registry")
+    events = run_store.registry_view(spark, read_table(spark, data_dir, "model_registry"), root)
+    return run_store.publish_version(spark, registry.register_winner(runs, events), events, runs, root)
 
 
 REGISTER_BEST_MODEL_SQL = f"""

@@ -192,7 +192,7 @@ def train_credit_model(spark: SparkSession, data_dir: str, root: str | None = No
         runs.append(train_and_log(spark, data, specs[training.best_index(scores)], root, session_id))
     lr, rf = runs
     winner = lr if lr.metrics["roc_auc"] > rf.metrics["roc_auc"] else rf
-    events = read_table(spark, data_dir, "model_registry")
+    events = run_store.registry_view(spark, read_table(spark, data_dir, "model_registry"), root)
     new = (registry.next_version(events)
            .select(F.lit(registry.SERVING_MODEL).alias("model_name"), "version",
                    F.lit(registry.FLAVORS[winner.spec.kind]).alias("flavor"), F.lit("None").alias("stage"),

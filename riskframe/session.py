@@ -57,8 +57,6 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int) -> int:
     """Partitions for an iterative job over ``rows`` rows: proportional to the
-    data, at most the cluster's default parallelism. Iterative algorithms
-    (k-means, L-BFGS) run one job per iteration, so tiny tasks only add
-    scheduling cost while too few leave executors idle."""
-    want = -(-rows // rows_per_partition)
-    return max(1, min(want, spark.sparkContext.defaultParallelism))
+    data, so a task's rows stay bounded. Iterative algorithms (k-means, L-BFGS) run
+    one job per iteration, and smaller tasks would only add scheduling cost."""
+    return max(1, -(-rows // rows_per_partition))

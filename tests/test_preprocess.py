@@ -84,3 +84,10 @@ def test_save_and_load_transform_identically(spark, scratch):
     a = pre.transform(featured).select("transaction_id", "features")
     b = loaded.transform(featured).select("transaction_id", "features")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_constant_column_with_gaps_has_scale_one(spark):
+    from riskframe.operators.preprocess import fit_statistics
+    df = spark.createDataFrame([(0.1,)] * 7 + [(None,)] * 3, "x DOUBLE")
+    (fit,), _ = fit_statistics(df, ["x"], [])
+    assert (fit.mean, fit.scale) == (0.1, 1.0)

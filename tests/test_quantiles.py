@@ -19,7 +19,7 @@ def test_exact_quantiles_small(spark):
 
 def test_large_columns_use_bracket_narrowing(spark, monkeypatch):
     import riskframe.functions.quantiles as Q
-    monkeypatch.setattr(Q, "EXACT_BUFFER_LIMIT", 10)
+    monkeypatch.setattr(Q.order_statistics, "__defaults__", (10, 50))
     values = [float(i % 37) * 1.5 for i in range(2000)]
     df = _frame(spark, values)
     q = exact_quantiles(df, {"x": F.col("x")}, [0.25, 0.5, 0.75], {"x": 2000})
@@ -45,9 +45,16 @@ def test_one_value_repeated(spark):
     assert got == {("x", 0): 5.0, ("x", 1500): 5.0, ("x", 3000): 7.0}
 
 
+def test_ties_that_end_at_a_wanted_rank(spark):
+    values = [0.0] * 15_000 + [float(i) for i in range(1, 5001)]
+    got = order_statistics(_frame(spark, values), {"x": F.col("x")}, {"x": [14_999, 15_000]}, {"x": 20_000},
+                           limit=10, accuracy=100)
+    assert got == {("x", 14_999): 0.0, ("x", 15_000): 1.0}
+
+
 def test_several_columns_through_the_large_path(spark, monkeypatch):
     import riskframe.functions.quantiles as Q
-    monkeypatch.setattr(Q, "EXACT_BUFFER_LIMIT", 5)
+    monkeypatch.setattr(Q.order_statistics, "__defaults__", (5, 50))
     rnd = random.Random(3)
     rows = [(rnd.random(), None if i % 3 == 0 else float(i % 11), None) for i in range(900)]
     df = spark.createDataFrame(rows, "a DOUBLE, b DOUBLE, c DOUBLE")

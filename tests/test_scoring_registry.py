@@ -94,3 +94,20 @@ def test_run_log_append_is_idempotent(spark, scratch):
     assert run_store.append_runs(spark, path, runs) == 2
     assert run_store.append_runs(spark, path, runs) == 0
     assert run_store.read_runs(spark, path).count() == 2
+
+
+def test_requests_must_be_one_strict_json_object(spark):
+    numbers = ", ".join(["1"] * 22)
+    bodies = [f'{{"features": [{numbers}]}}', f' {{"features": [{numbers}], "x": {{}}}}\n', f"{{'features': [{numbers}]}}",
+              f'{{"features": [{numbers}]}} xyz', f'{{"features": [{numbers}]}}}}', f'{{"features": [{numbers}]}}, {{}}']
+    df = spark.createDataFrame(list(enumerate(bodies)), "i INT, body STRING")
+    from riskframe.operators.scoring import validate_requests
+    got = [r["reason"] for r in validate_requests(df).orderBy("i").collect()]
+    assert got == [None, None, "not_json", "not_json", "not_json", "not_json"]
+
+
+def test_registering_twice_makes_two_versions(spark, sf_dir, scratch):
+    from riskframe.plans.runs import register_best_model
+    versions = [register_best_model(spark, sf_dir, f"{scratch}/registry").first()["version"] for _ in range(2)]
+    assert versions[1] == versions[0] + 1
+    assert spark.read.parquet(f"{scratch}/registry/registry_events").count() == 2
