@@ -6,27 +6,30 @@ import json
 import os
 import re
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 
 # The characters that the tokenizers library takes for white space.
 _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SEGMENT = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-_SPACED_WORD = re.compile(f"[{_SPACE}]+[^{_SPACE}]")
+_PLAIN_WORD = re.compile(f"\n?[^{_SPACE}]+")
 
 
 class TextEncoder:
     """Encodes texts without adding special tokens, remembering words.
 
     A byte-level vocabulary never joins the end of a word with white space after it,
-    so a text's ids are those of its segments (white space and the word behind it)
-    in a row. Corpora repeat most words: a segment met before costs a lookup.
-    New segments of a text are encoded in one call and told apart by byte length.
-    ``cache_bytes`` bounds what is remembered between texts. Vocabularies of another
-    kind, and texts that spell out a special token, are encoded whole.
+    so a text's ids are those of its words in a row, each with the space or line end
+    before it. Corpora repeat most words: a word met before costs a lookup. New ones
+    are encoded in one call for a text and told apart by byte length; punctuation at a
+    word's end is a token of its own and looked up by itself. Texts with other white
+    space go by segments of white space and word. ``cache_bytes`` bounds what is
+    remembered between texts. Vocabularies of another kind, and texts that spell out a
+    special token, are encoded whole.
     """
 
-    def __init__(self, path: str, cache_bytes: int = 64_000_000):
+    def __init__(self, path: str, cache_bytes: int = 200_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self._tokenizer = Tokenizer.from_file(path)
@@ -41,39 +44,55 @@ class TextEncoder:
         self._n_bytes = np.zeros(max(vocab.values()) + 1, np.int64)
         for token, i in vocab.items():
             self._n_bytes[i] = len(token)  # one character stands for one byte
-        self._known: dict[str, bytes] = {}
+        self._words: dict[str, bytes] = {}     # by word, a single space before it left out
+        self._others: dict[str, bytes] = {}    # by the exact text
         self._held, self._most = 0, cache_bytes
 
     def encode(self, text: str) -> np.ndarray:
         """The text's ids as unsigned 32-bit integers."""
         if not self._by_word or any(s in text for s in self._special):
-            return np.array(self._whole(text), "<u4")
-        segments = _SEGMENT.findall(text)
-        new = set(segments).difference(self._known)
-        if new:
-            self._learn(new)
-        ids = np.frombuffer(b"".join(map(self._known.__getitem__, segments)), "<u4")
+            return np.frombuffer(self._whole(text), "<u4")
         if self._held > self._most:
-            self._known.clear()
+            self._words.clear()
+            self._others.clear()
             self._held = 0
-        return ids
+        words = text.replace("\n", " \n").split(" ")
+        first = words.pop(0)
+        new = set(words).difference(self._words)
+        if first[-1:].isspace() or not all(map(_PLAIN_WORD.fullmatch, new)):
+            return np.frombuffer(b"".join(map(self._other, _SEGMENT.findall(text))), "<u4")
+        if new:
+            self._learn(new)
+        return np.frombuffer(self._other(first) + b"".join(map(self._words.__getitem__, words)), "<u4")
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _whole(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _other(self, text: str) -> bytes:
+        if (ids := self._others.get(text)) is None:
+            ids = self._others[text] = self._whole(text)
+            self._held += 200 + 2 * len(text) + len(ids)
+        return ids
 
-    def _learn(self, segments: set[str]) -> None:
-        spaced = [s for s in segments if _SPACED_WORD.match(s)]
-        found = {s: np.array(self._whole(s), "<u4").tobytes() for s in segments.difference(spaced)}
-        if spaced:
-            ids = np.array(self._whole("".join(spaced)), "<u4")
-            wanted = np.cumsum([len(s.encode()) for s in spaced])
-            ends = 4 * (np.searchsorted(np.cumsum(self._n_bytes[ids]), wanted) + 1)
-            packed, begin = ids.tobytes(), 0
-            for s, end in zip(spaced, ends.tolist()):
-                found[s] = packed[begin:end]
-                begin = end
-        self._known.update(found)
-        self._held += sum(150 + 2 * len(s) + len(ids) for s, ids in found.items())
+    def _learn(self, words: set[str]) -> None:
+        ended = {}
+        for w in words:
+            base = w.rstrip(punctuation)
+            if len(base) < len(w) and base[-1:].isalnum():
+                ended[w] = base
+        missing = [w for w in {*words.difference(ended), *ended.values()} if w not in self._words]
+        if missing:
+            spaced = [w if w[0] == "\n" else f" {w}" for w in missing]
+            packed = self._whole("".join(spaced))
+            ends = np.cumsum(self._n_bytes[np.frombuffer(packed, "<u4")])
+            cuts = 4 * (np.searchsorted(ends, np.cumsum([len(s.encode()) for s in spaced])) + 1)
+            begin = 0
+            for w, cut in zip(missing, cuts.tolist()):
+                self._words[w] = packed[begin:cut]
+                begin = cut
+        for w, base in ended.items():
+            self._words[w] = self._words[base] + self._other(w[len(base):])
+        self._held += 190 * (len(missing) + len(ended))
 
 
 @lru_cache(maxsize=2)
