@@ -5,7 +5,7 @@ import math
 
 import pandas as pd
 
-# Fixture A: seven A published worked example of four customers with known
+# Fixture A: a published worked example: seven transactions of four customers with known
 # aggregates, RFM values and segments.
 FIXTURE_A = [
     (1, 101, 100.0, "2023-01-15 10:30:00", 35, 50000.0, "Male", "Bachelor", "Married", 0),
