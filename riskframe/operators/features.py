@@ -4,8 +4,8 @@ The per-customer aggregates cover the customer's whole history, later
 transactions included. They are computed with a grouped aggregate (partial
 aggregation before the shuffle, so a customer holding a large share of the
 rows costs no more than any other) and joined back on ``customer_id``. Adaptive
-execution splits the join partition of a very busy customer; the aggregate
-side holds one row per customer.
+execution splits the join partition of a very busy customer, which it only does
+where both sides come straight from a shuffle (``splittable``).
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import (AMOUNT, CUSTOMER, TRANSACTION_COLUMNS, TXN_DATE,
-                                         date_part_columns, nan_to_null)
+from riskframe.functions.columns import AMOUNT, CUSTOMER, TXN_DATE, date_part_columns, nan_to_null
 
 DATE_PART_COLUMNS = ["transaction_hour", "transaction_day", "transaction_month", "transaction_year"]
 AGGREGATE_COLUMNS = ["total_transaction_amount", "average_transaction_amount",
@@ -52,14 +51,26 @@ def date_parts(tx: DataFrame, ts: str = TXN_DATE) -> DataFrame:
     return tx.select("*", *date_part_columns(ts))
 
 
+def splittable(customers: DataFrame, key: str = CUSTOMER) -> DataFrame:
+    """A table of one row per customer, to be joined to many rows. An aggregate or join by
+    the same key would pass its partitioning on to the join, whose busy partitions
+    then stay whole; one more shuffle of this narrow table makes it independent."""
+    return customers.repartition(F.xxhash64(key))
+
+
 def create_features(tx: DataFrame, key: str = CUSTOMER, amount: str = AMOUNT,
-                    ts: str = TXN_DATE) -> DataFrame:
+                    ts: str = TXN_DATE, labels: DataFrame | None = None) -> DataFrame:
     """Every input row with calendar parts and its customer's amount aggregates.
 
     Rows without a customer get null total, mean and count and deviation 0.
-    Input columns keep their order; NaN amounts become null.
+    Input columns keep their order; NaN amounts become null. The columns of
+    ``labels`` (one row per customer) come last, null where a customer has none.
     """
-    stats = customer_amount_stats(tx, key, amount).drop("rows")
+    stats, label_cols = customer_amount_stats(tx, key, amount).drop("rows"), []
+    if labels is not None:
+        stats = stats.join(labels, key, "left")
+        label_cols = [c for c in labels.columns if c != key]
+    stats = splittable(stats, key)
     base = clean_amounts(tx, amount)
     joined = base.join(stats, on=key, how="left")
     out_cols = [c for c in tx.columns]
@@ -70,6 +81,7 @@ def create_features(tx: DataFrame, key: str = CUSTOMER, amount: str = AMOUNT,
         F.col("average_transaction_amount"),
         F.col("transaction_count"),
         F.coalesce(F.col("std_dev_transaction_amounts"), F.lit(0.0)).alias("std_dev_transaction_amounts"),
+        *label_cols,
     )
 
 
@@ -83,7 +95,3 @@ def feature_label_projection(featured: DataFrame) -> DataFrame:
 def transactions_of(tx: DataFrame, customer_id: int, key: str = CUSTOMER) -> DataFrame:
     """All rows of one customer, unchanged (the filter reaches the Parquet scan)."""
     return tx.where(F.col(key) == F.lit(customer_id).cast("bigint"))
-
-
-def transaction_schema_columns(tx: DataFrame) -> list[str]:
-    return [c for c in TRANSACTION_COLUMNS if c in tx.columns]

@@ -132,6 +132,11 @@ class Preprocessor:
             self._names = [n for n, _ in self._expressions()]
         return self._names
 
+    @property
+    def feature_inputs(self) -> list[str]:
+        """The input that each matrix column comes from."""
+        return [f.name for f in self.numeric] + [f.name for f in self.categorical for _ in f.categories]
+
     @property
     def model(self) -> PipelineModel:
         if self._model is None:
@@ -172,7 +177,7 @@ class Preprocessor:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preprocessor":
-        model = PipelineModel.load(f"{path}/pipeline")
+        model = PipelineModel.read().session(spark).load(f"{path}/pipeline")
         names = [r["feature_name"] for r in
                  spark.read.parquet(f"{path}/feature_names").orderBy("position").collect()]
         stats = spark.read.parquet(f"{path}/statistics").collect()

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import CUSTOMER
+from riskframe.operators.features import splittable
 from riskframe.operators.rfm import rfm as compute_rfm
 from riskframe.session import partitions_for
 
@@ -240,4 +241,4 @@ def proxy_label(tx: DataFrame, seed: int = 42, n_starts: int = 10,
 
 def attach_label(tx: DataFrame, labels: DataFrame, key: str = CUSTOMER) -> DataFrame:
     """Left join of the per-customer label onto every transaction row."""
-    return tx.join(labels, on=key, how="left").select(*tx.columns, "is_high_risk")
+    return tx.join(splittable(labels, key), on=key, how="left").select(*tx.columns, "is_high_risk")

@@ -23,17 +23,26 @@ def read_upload_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_uploads(spark, data_dir).drop(*UPLOAD_EXTRA)
 
 
+def upsert(transactions: DataFrame, parsed: DataFrame, out: str, earlier: str | None = None) -> DataFrame:
+    """One merge run: writes the merged ``transactions``, the ``quarantine`` of rejected
+    lines and the keys of all ``merged_lines`` below ``out``, and returns the merged table.
+    ``earlier`` is the ``out`` of the run that wrote ``transactions``; lines that it or
+    runs before it merged change nothing, so repeating a run is safe."""
+    spark = transactions.sparkSession
+    merged = spark.read.parquet(f"{earlier}/merged_lines") if earlier else None
+    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)  # read by all three outputs
+    ingest.rejected_lines(parsed).write.parquet(f"{out}/quarantine")
+    keys = ingest.new_lines(parsed, merged).select(*ingest.LINE_KEY)
+    (keys if merged is None else keys.unionByName(merged)).write.parquet(f"{out}/merged_lines")
+    ingest.merge_uploads(transactions, parsed, merged).write.parquet(f"{out}/transactions")
+    parsed.unpersist()
+    return spark.read.parquet(f"{out}/transactions")
+
+
 def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the upload lines into the transaction table; rejected lines go to
     a quarantine table. Returns the merged table as written."""
-    out = work_dir(spark, "ingest")
-    # the landed lines are parsed once for the quarantine and the merge
-    parsed = parsed_uploads(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    ingest.rejected_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    merged = ingest.merge_uploads(read_table(spark, data_dir, "transactions"), parsed)
-    merged.write.mode("overwrite").parquet(f"{out}/transactions")
-    parsed.unpersist()
-    return spark.read.parquet(f"{out}/transactions")
+    return upsert(read_table(spark, data_dir, "transactions"), parsed_uploads(spark, data_dir), work_dir(spark, "ingest"))
 
 
 MISSING_SQL = ", ".join("'" + t + "'" for t in

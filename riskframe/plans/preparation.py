@@ -279,8 +279,7 @@ def prepare(tx: DataFrame, seed: int = 42) -> PreparedSet:
     featured = feats.create_features(tx)
     pre = fit_preprocessor(featured)
     seg = segments.segment_customers(tx, seed=seed)
-    rows = (pre.transform(featured).join(seg.labels(), "customer_id", "left")
-            .select(*KEYS, FEATURES_COL, LABEL))
+    rows = pre.transform(feats.create_features(tx, labels=seg.labels())).select(*KEYS, FEATURES_COL, LABEL)
     return PreparedSet(rows, pre, seg)
 
 

@@ -64,7 +64,8 @@ def training_data(tx: DataFrame, seed: int = 42) -> TrainingData:
     pre = fit_preprocessor(featured)
     labels = segments.segment_customers(tx, seed=seed).labels()
     n = len(pre.feature_names)
-    rows = training.with_vectors(pre.transform(featured.join(labels, "customer_id", "inner")), n, LABEL)
+    labelled = feats.create_features(tx, labels=labels).where(F.col(LABEL).isNotNull())
+    rows = training.with_vectors(pre.transform(labelled), n, LABEL)
     rows = rows.withColumn("_tie", F.xxhash64(*[F.col(c) for c in featured.columns])).checkpoint(eager=True)
     split, quotas = splits.stratified_split(rows, LABEL, "transaction_id", seed=seed,
                                             tie_cols=["transaction_date", "customer_id", "_tie"])
@@ -172,7 +173,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         .write.mode("overwrite").parquet(f"{root}/scored")
     run_store.save_pipeline(pipeline, f"{root}/model")
     other = spark.newSession()
-    reloaded = run_store.load_pipeline(f"{root}/model")
+    reloaded = run_store.load_pipeline(other, f"{root}/model")
     after = training.positive_probability(reloaded, other.read.parquet(f"{root}/scored"))
     changed = (F.col("probability") != F.col("p0")) | (F.col("prediction") != F.col("c0"))
     return after.agg(F.count(F.lit(1)).alias("rows_scored"), F.count_if(changed).alias("rows_changed"))

@@ -46,6 +46,13 @@ def test_roc_auc_example_and_brute_force(spark):
     assert abs(approx["roc_auc"] - brute_auc(pairs)) <= 0.01
 
 
+def test_approximate_auc_with_a_frequent_score_and_few_positives(spark):
+    # five positives just above a score that half of the negatives share
+    pairs = [(0, 0.5)] * 5000 + [(0, 0.5 + i / 10_000) for i in range(1, 5000)] + [(1, 0.50005)] * 5
+    approx = metrics.approx_roc_auc(spark.createDataFrame(pairs, "y INT, s DOUBLE"), "y", "s").first()["roc_auc"]
+    assert abs(approx - 5000 / 9999) <= 0.01
+
+
 def test_cumulative_sum_across_buckets(spark):
     from riskframe.functions.ranking import cumulative_sum
     df = spark.range(0, 3000).select((F.col("id") * 31 % 3001).cast("double").alias("k"),
