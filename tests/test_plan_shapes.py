@@ -1,5 +1,8 @@
 """Physical-plan properties the jobs rely on at scale."""
 
+from pyspark.sql import functions as F
+
+from riskframe.operators import features
 from riskframe.plans import customers, payments
 
 
@@ -36,3 +39,24 @@ def test_profile_scans_read_only_needed_columns(spark, sf_dir):
 def test_correlation_is_keyed_by_pair(spark, sf_dir):
     plan = _plan(payments.correlation_matrix(spark, sf_dir))
     assert "keys=[i#" in plan and "regr_sxy" in plan
+
+
+def test_the_rows_of_a_busy_customer_are_split_in_the_join(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    tx = spark.range(0, 60_000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")).alias("customer_id"), F.rand(1).alias("transaction_amount"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("transaction_date"))
+    labels = tx.select("customer_id").distinct().withColumn("is_high_risk", F.lit(1))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = features.create_features(tx, labels=labels)
+        df._jdf.queryExecution().toRdd().count()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
