@@ -6,6 +6,7 @@ the fitted preprocessor and the feature names written for training and
 scoring. Run it from the command line with input and output locations:
 
     python -m riskframe.plans.preparation --transactions <parquet> --output <folder>
+    python -m riskframe.plans.preparation --csv <files> --output <folder>
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from riskframe.operators import segments
 from riskframe.operators.preprocess import (FEATURES_COL, Preprocessor, fit_preprocessor,
                                             matrix_feature_names as names_table, one_hot_lookup)
 from riskframe.plans import intake
-from riskframe.session import build_session, work_dir
+from riskframe.session import build_session, checkpoint_root, work_dir
 from riskframe.sources.tables import read_table
-from riskframe.sources.upload_csv import read_scoring_lines
+from riskframe.sources.upload_csv import TRAINING_SCHEMA, parse_text_columns, read_csv_text, read_scoring_lines
 
 LABEL = "is_high_risk"
 KEYS = ["customer_id", "transaction_id", "transaction_date"]
@@ -309,6 +310,23 @@ def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["matrix"])
 
 
+def prepare_csv(spark: SparkSession, source: str, processed: str, preprocessor: str) -> DataFrame:
+    """The whole preparation from raw CSV files with a header: writes the processed table
+    (named features, label last) as CSV and the fitted preprocessor, and returns the
+    labelled matrix. Fields that don't parse count as missing."""
+    checkpoint_root(spark)
+    text = read_csv_text(spark, source, [c for c, _ in TRAINING_SCHEMA], multi_line=True)
+    # Parsed once, for the fitted numbers, the segments and the matrix alike.
+    tx = parse_text_columns(text, TRAINING_SCHEMA, []).drop("bad_fields").checkpoint()
+    prep = prepare(tx)
+    rows = prep.rows.checkpoint()
+    names = prep.preprocessor.feature_names
+    (rows.select(*[F.col(FEATURES_COL)[i].alias(n) for i, n in enumerate(names)], LABEL)
+     .write.option("header", True).option("escape", '"').csv(processed))
+    prep.preprocessor.save(spark, preprocessor)
+    return rows
+
+
 def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the processed table as headed CSV (named features, then the label),
     replacing the content of the job's export folder; returns the written
@@ -323,10 +341,17 @@ def export_processed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Prepare the labelled model matrix.")
-    parser.add_argument("--transactions", required=True, help="Parquet table of transactions")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--transactions", help="Parquet table of transactions")
+    source.add_argument("--csv", help="CSV files of transactions, with a header")
     parser.add_argument("--output", required=True, help="folder for the processed table and preprocessor")
     args = parser.parse_args(argv)
     spark = build_session("prepare-training-set")
+    if args.csv:
+        if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
+            spark.sparkContext.setCheckpointDir(f"{args.output}/checkpoints")
+        prepare_csv(spark, args.csv, f"{args.output}/processed", f"{args.output}/preprocessor")
+        return
     prep = prepare(spark.read.parquet(args.transactions))
     for name, path in write_prepared(prep, spark, args.output).items():
         print(f"{name}: {path}")

@@ -56,17 +56,31 @@ class TrainingData:
                                      *training.vectorizer(self.n_features), model])
 
 
-def training_data(tx: DataFrame, seed: int = 42) -> TrainingData:
+def customer_sides(labels: DataFrame, seed: int = 42) -> DataFrame:
+    """``labels`` (one row per customer) with ``is_test`` and, for training customers, ``fold``."""
+    split, quotas = splits.stratified_split(labels, LABEL, "customer_id", seed=seed)
+    held_out = split.where(F.col("is_test")).withColumn("fold", F.lit(None).cast("int"))
+    return splits.stratified_folds(split, quotas, LABEL).unionByName(held_out).drop("_class_rank")
+
+
+def training_data(tx: DataFrame, seed: int = 42, by_customer: bool = False) -> TrainingData:
     """The labelled matrix is checkpointed once (cutting the features,
     segmentation and preprocessing lineage); the hash-ordered split and folds
-    are then derived from the checkpoint and kept for the fits."""
+    are then derived from the checkpoint and kept for the fits. With
+    ``by_customer`` all rows of a customer share a side and a fold."""
     featured = feats.create_features(tx)
     pre = fit_preprocessor(featured)
     labels = segments.segment_customers(tx, seed=seed).labels()
+    if by_customer:
+        labels = customer_sides(labels, seed)
     n = len(pre.feature_names)
     labelled = feats.create_features(tx, labels=labels).where(F.col(LABEL).isNotNull())
     rows = training.with_vectors(pre.transform(labelled), n, LABEL)
     rows = rows.withColumn("_tie", F.xxhash64(*[F.col(c) for c in featured.columns])).checkpoint(eager=True)
+    if by_customer:
+        rows = rows.coalesce(partitions_for(tx.sparkSession, rows.count(), TRAIN_ROWS_PER_PARTITION))
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        return TrainingData(pre, rows.where(~F.col("is_test")), rows.where(F.col("is_test")), n)
     split, quotas = splits.stratified_split(rows, LABEL, "transaction_id", seed=seed,
                                             tie_cols=["transaction_date", "customer_id", "_tie"])
     parts = partitions_for(tx.sparkSession, sum(quotas.values()) * 5, TRAIN_ROWS_PER_PARTITION)
@@ -179,12 +193,14 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.agg(F.count(F.lit(1)).alias("rows_scored"), F.count_if(changed).alias("rows_changed"))
 
 
-def train_credit_model(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def train_credit_model(spark: SparkSession, data_dir: str, root: str | None = None,
+                       by_customer: bool = False) -> DataFrame:
     """Tune both classifiers by three-fold AUC, refit the best of each on all
     training rows, evaluate on the hold-out, log both runs, save both models
-    with the preprocessor and register the winner (forest on a tie)."""
+    with the preprocessor and register the winner (forest on a tie). With
+    ``by_customer`` the models are tested on customers not seen in training."""
     root = root or work_dir(spark, "credit-model")
-    data = load_training_data(spark, data_dir)
+    data = training_data(read_table(spark, data_dir, "transactions"), by_customer=by_customer)
     session_id = uuid.uuid4().hex[:12]
     runs = []
     for kind in (registry.LR_RUN, registry.RF_RUN):
@@ -207,6 +223,13 @@ def train_credit_model(spark: SparkSession, data_dir: str, root: str | None = No
         "f1_score DOUBLE, roc_auc DOUBLE, is_winner INT")
 
 
+def train_credit_model_customer_holdout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """``train_credit_model`` with whole customers held out, and how many they are."""
+    customers = read_table(spark, data_dir, "transactions").agg(F.count_distinct("customer_id")).first()[0]
+    return (train_credit_model(spark, data_dir, root, by_customer=True)
+            .withColumn("test_customers", F.lit(-(-customers // 5)).cast("bigint")))
+
+
 def customer_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out split of whole customers, stratified by the proxy label."""
     tx = read_table(spark, data_dir, "transactions")
