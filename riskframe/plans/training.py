@@ -17,6 +17,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -69,8 +70,10 @@ def training_data(tx: DataFrame, seed: int = 42, by_customer: bool = False) -> T
     are then derived from the checkpoint and kept for the fits. With
     ``by_customer`` all rows of a customer share a side and a fold."""
     featured = feats.create_features(tx)
-    pre = fit_preprocessor(featured)
-    labels = segments.segment_customers(tx, seed=seed).labels()
+    with ThreadPoolExecutor(1) as pool:  # the preprocessor and the labels don't need each other
+        fitting = pool.submit(fit_preprocessor, featured)
+        labels = segments.segment_customers(tx, seed=seed).labels()
+        pre = fitting.result()
     if by_customer:
         labels = customer_sides(labels, seed)
     n = len(pre.feature_names)
@@ -144,21 +147,25 @@ class TrainedRun:
     run_id: str
 
 
-def train_and_log(spark: SparkSession, data: TrainingData, spec: training.Spec, root: str,
-                  session_id: str) -> TrainedRun:
-    """Fit on all training rows, score the hold-out, log the run and save the
-    fitted pipeline (preprocessor, vectorizer, classifier)."""
-    started = dt.datetime.now()
-    model = training.fit(spec, data.train, data.n_features, spread=True)
-    scores = training.positive_probability(model, data.test)
-    result = training.evaluate(scores)
-    run_id = uuid.uuid4().hex[:16]
-    pipeline = data.pipeline(model)
-    run_store.save_pipeline(pipeline, f"{root}/runs/{run_id}/model")
-    run_store.append_runs(spark, f"{root}/run_log",
-                          run_store.run_record(spark, run_id, session_id, spec.kind, spec.params, result,
-                                               started, dt.datetime.now()))
-    return TrainedRun(spec, pipeline, result, run_id)
+def train_and_log(spark: SparkSession, data: TrainingData, specs: list[training.Spec], root: str) -> list[TrainedRun]:
+    """Fit every spec on all training rows, side by side, score the hold-out, save the
+    fitted pipelines (preprocessor, vectorizer, classifier) and log the runs of the session."""
+    session_id = uuid.uuid4().hex[:12]
+
+    def one(spec: training.Spec) -> tuple[TrainedRun, DataFrame]:
+        started = dt.datetime.now()
+        model = training.fit(spec, data.train, data.n_features, spread=True)
+        run = TrainedRun(spec, data.pipeline(model), training.evaluate(training.positive_probability(model, data.test)),
+                         uuid.uuid4().hex[:16])
+        run_store.save_pipeline(run.model, f"{root}/runs/{run.run_id}/model")
+        return run, run_store.run_record(spark, run.run_id, session_id, spec.kind, spec.params, run.metrics,
+                                         started, dt.datetime.now())
+
+    with ThreadPoolExecutor(len(specs)) as pool:
+        done = list(pool.map(one, specs))
+    for _, record in done:
+        run_store.append_runs(spark, f"{root}/run_log", record)
+    return [run for run, _ in done]
 
 
 METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1_score", "roc_auc"]
@@ -167,7 +174,7 @@ METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1_score", "roc_auc"]
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """One logistic regression (C = 1, L2): hold-out metrics, logged and saved."""
     data = load_training_data(spark, data_dir)
-    run = train_and_log(spark, data, DEFAULT_LR, work_dir(spark, "train"), uuid.uuid4().hex[:12])
+    [run] = train_and_log(spark, data, [DEFAULT_LR], work_dir(spark, "train"))
     return spark.createDataFrame(
         [(run.spec.kind, run.spec.params_json, *[float(run.metrics[m]) for m in METRIC_COLUMNS])],
         "model_name STRING, params_json STRING, accuracy DOUBLE, precision DOUBLE, recall DOUBLE, "
@@ -193,21 +200,24 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return after.agg(F.count(F.lit(1)).alias("rows_scored"), F.count_if(changed).alias("rows_changed"))
 
 
-def train_credit_model(spark: SparkSession, data_dir: str, root: str | None = None,
-                       by_customer: bool = False) -> DataFrame:
+@dataclass
+class TrainedSession:
+    data: TrainingData
+    runs: list[TrainedRun]   # the best logistic regression and the best forest
+    winner: TrainedRun
+    version: int             # under which the winner is registered
+
+
+def train_and_register(spark: SparkSession, data_dir: str, root: str, by_customer: bool = False) -> TrainedSession:
     """Tune both classifiers by three-fold AUC, refit the best of each on all
     training rows, evaluate on the hold-out, log both runs, save both models
     with the preprocessor and register the winner (forest on a tie). With
     ``by_customer`` the models are tested on customers not seen in training."""
-    root = root or work_dir(spark, "credit-model")
     data = training_data(read_table(spark, data_dir, "transactions"), by_customer=by_customer)
-    session_id = uuid.uuid4().hex[:12]
-    runs = []
-    for kind in (registry.LR_RUN, registry.RF_RUN):
-        specs = training.grid(kind)
-        scores = training.cross_validate(specs, data.train, data.n_features)
-        runs.append(train_and_log(spark, data, specs[training.best_index(scores)], root, session_id))
-    lr, rf = runs
+    grids = [training.grid(kind) for kind in (registry.LR_RUN, registry.RF_RUN)]
+    scores = iter(training.cross_validate([spec for grid in grids for spec in grid], data.train, data.n_features))
+    best = [grid[training.best_index([next(scores) for _ in grid])] for grid in grids]
+    lr, rf = runs = train_and_log(spark, data, best, root)
     winner = lr if lr.metrics["roc_auc"] > rf.metrics["roc_auc"] else rf
     events = run_store.registry_view(spark, read_table(spark, data_dir, "model_registry"), root)
     new = (registry.next_version(events)
@@ -215,10 +225,18 @@ def train_credit_model(spark: SparkSession, data_dir: str, root: str | None = No
                    F.lit(registry.FLAVORS[winner.spec.kind]).alias("flavor"), F.lit("None").alias("stage"),
                    F.lit(winner.run_id).alias("source_run_id"),
                    F.lit(float(winner.metrics["roc_auc"])).alias("roc_auc")))
-    run_store.publish_version(spark, new, events, spark.read.parquet(f"{root}/run_log"), root, winner.model)
+    registered = run_store.publish_version(spark, new, events, spark.read.parquet(f"{root}/run_log"), root, winner.model)
+    return TrainedSession(data, runs, winner, registered.first()["version"])
+
+
+def train_credit_model(spark: SparkSession, data_dir: str, root: str | None = None,
+                       by_customer: bool = False) -> DataFrame:
+    """The whole training job (``train_and_register``): one row per model with its
+    chosen parameters and hold-out metrics."""
+    done = train_and_register(spark, data_dir, root or work_dir(spark, "credit-model"), by_customer)
     return spark.createDataFrame(
-        [(r.spec.kind, r.spec.params_json, *[float(r.metrics[m]) for m in METRIC_COLUMNS], int(r is winner))
-         for r in runs],
+        [(r.spec.kind, r.spec.params_json, *[float(r.metrics[m]) for m in METRIC_COLUMNS], int(r is done.winner))
+         for r in done.runs],
         "run_name STRING, params_json STRING, accuracy DOUBLE, precision DOUBLE, recall DOUBLE, "
         "f1_score DOUBLE, roc_auc DOUBLE, is_winner INT")
 
