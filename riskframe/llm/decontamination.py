@@ -25,13 +25,16 @@ UNITS = ["mm", "cm", "m", "km", "inches", "feet", "miles", "mg", "g", "kg", "pou
          "gallons", "seconds", "minutes", "hours", "days", "weeks", "months", "years", "cents", "dollars", "euros",
          "percent", "degrees"]
 
+# Matches begin at the first character of a word only. Trying every character would take
+# time quadratic in the length of a word, and some texts hold one of a megabyte.
+_START = r"(?<![\p{L}\p{N}])"
 _WORD = r"[\p{L}\p{N}]++[^\p{L}\p{N}]*+"
 
 
 def word_windows(text: Column, words: int) -> Column:
     """Consecutive windows of so many words. Words are runs of letters and digits; a
     shorter rest is no window."""
-    return F.regexp_extract_all(text, F.lit(f"(?:{_WORD}){{{words}}}"), F.lit(0))
+    return F.regexp_extract_all(text, F.lit(f"{_START}(?:{_WORD}){{{words}}}"), F.lit(0))
 
 
 def plain(window: Column) -> Column:
@@ -41,7 +44,7 @@ def plain(window: Column) -> Column:
 
 def template(words: Column) -> Column:
     """``plain`` words with numbers as 0, units behind a number as 1 and names as 2."""
-    numbers = F.regexp_replace(words, r"\p{L}*+\p{N}[\p{L}\p{N}]*+", "0")
+    numbers = F.regexp_replace(words, _START + r"\p{L}*+\p{N}[\p{L}\p{N}]*+", "0")
     units = F.regexp_replace(numbers, rf"(?<=0 )(?:{'|'.join(UNITS)})(?= |$)", "1")
     return F.regexp_replace(units, r"\p{Lu}\p{L}*+", "2")
 
