@@ -85,8 +85,9 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
 
 def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in a whole text, by start and then kind as in
-    KINDS. ``credential`` spans are values found by guess cost outside the fixed
-    patterns. A value's words that the rest of the text also uses count as known."""
+    KINDS. ``credential`` spans are whole values found by guess cost, unless a
+    fixed pattern already covers all of one. A value's words that the rest of the text also
+    uses count as known."""
     if not text:
         return []
     low, spans = text.lower(), []
@@ -96,11 +97,11 @@ def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tup
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if any(w in low for w in _CONTEXT_WORDS):
-        words, fixed = None, sorted(spans, key=lambda s: s[1])
+        words, fixed = None, spans[:]
         for m in _CONTEXT.finditer(text):
             start, end = m.span(1 if m[1] else 2)
             end = start + len(text[start:end].rstrip(".!?)]}"))
-            if end - start < 6 or any(s < end and start < e for _, s, e in fixed):
+            if end - start < 6 or any(s <= start and end <= e for _, s, e in fixed):
                 continue
             if words is None:
                 words = _known_words(low)

@@ -154,6 +154,15 @@ def test_secrets_by_pattern_and_by_guess_cost():
     assert secret_scan.find_secrets(None) == [] and secret_scan.find_secrets("a" * 300_000)[0][0] == "hex"
 
 
+def test_credentials_are_found_whole_behind_a_fixed_pattern():
+    # made-up credentials
+    text = "password: Summer#9xQ!vT2k and token = abcdef1"
+    found = secret_scan.find_secrets(text)
+    assert [(k, text[a:b]) for k, a, b in found] == [
+        ("assign", "password: Summer"), ("credential", "Summer#9xQ!vT2k"), ("assign", "token = abcdef1")]
+    assert secret_scan.redact(text, found) == "[SECRET] and [SECRET]"
+
+
 def test_personal_data_patterns_and_likely_numbers(spark):
     # made-up people
     text = "a.b@c.example.org, 10.0.0.256, 10.0.0.25, 4111 1111 1111 1111, +1 (202) 555-0143"
