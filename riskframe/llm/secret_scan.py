@@ -29,7 +29,7 @@ _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "api")
 _CONTEXT = re.compile(
     r"""(?:pass(?:word|wd|phrase|code)?|pwd|credentials?|secret|token|bearer|auth(?:orization)?|(?:api|access|private|"""
     r"""client|secret|encryption|signing)[ _-]?key)["']?\s{0,4}(?::=|=>|[:=]|\bis\b|(?<=bearer))\s{0,4}(?:(?:bearer|basic)\s)?"""
-    r"""["'`]?([^\s"'`<>,;]{6,256})|://[^\s/:@]{1,64}:([^\s/@]{6,256})@""", re.I | re.A)
+    r"""["'`]?([^\s"'`<>,;]{6,}+)|://[^\s/:@]++:([^\s/@]{6,}+)@""", re.I | re.A)
 _CONTEXT_WORDS = ("pass", "pwd", "credential", "secret", "token", "bearer", "auth", "key", "://")
 
 # Words that people put into passwords and placeholders, most common first.

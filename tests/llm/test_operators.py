@@ -163,6 +163,13 @@ def test_credentials_are_found_whole_behind_a_fixed_pattern():
     assert secret_scan.redact(text, found) == "[SECRET] and [SECRET]"
 
 
+def test_long_credentials_are_found_to_their_end():
+    # made-up credentials
+    long = "xK9.vQ2-mZ7_pLw" * 40
+    for text in (f"Authorization: Bearer {long} end", f"see ftp://{'user' * 20}:{long}@host end"):
+        assert [text[a:b] for _, a, b in secret_scan.find_secrets(text)] == [long]
+
+
 def test_personal_data_patterns_and_likely_numbers(spark):
     # made-up people
     text = "a.b@c.example.org, 10.0.0.256, 10.0.0.25, 4111 1111 1111 1111, +1 (202) 555-0143"
