@@ -86,8 +86,8 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
 def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in a whole text, by start and then kind as in
     KINDS. ``credential`` spans are whole values found by guess cost, unless a
-    fixed pattern already covers all of one. A value's words that the rest of the text also
-    uses count as known."""
+    fixed pattern already covers all of one. Words that the text uses repeatedly outside
+    such values count as known."""
     if not text:
         return []
     low, spans = text.lower(), []
@@ -98,23 +98,25 @@ def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tup
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if any(w in low for w in _CONTEXT_WORDS):
         words, fixed = None, spans[:]
-        for m in _CONTEXT.finditer(text):
-            start, end = m.span(1 if m[1] else 2)
+        values = [m.span(1 if m[1] else 2) for m in _CONTEXT.finditer(text)]
+        for start, end in values:
             end = start + len(text[start:end].rstrip(".!?)]}"))
             if end - start < 6 or any(s <= start and end <= e for _, s, e in fixed):
                 continue
             if words is None:
-                words = _known_words(low)
+                words = _known_words(text, values)
             if guess_cost(text[start:end], words) >= min_guesses:
                 spans.append(("credential", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def _known_words(low: str) -> dict[str, int]:
-    """Ranks of the common words and, behind them, of words that a text uses repeatedly."""
+def _known_words(text: str, values: list[tuple[int, int]]) -> dict[str, int]:
+    """Ranks of the common words and, behind them, of words that a text uses repeatedly
+    outside ``values``. Inside, a repeated credential would make itself known."""
     seen: dict[str, int] = {}
-    for word in re.findall(r"[^\W\d_]{3,24}", low):
-        seen[word] = seen.get(word, 0) + 1
+    for start, end in zip([0, *(e for _, e in values)], [*(s for s, _ in values), len(text)]):
+        for word in re.findall(r"[^\W\d_]{3,24}", text[start:end].lower()):
+            seen[word] = seen.get(word, 0) + 1
     known = {w: i for i, w in enumerate(COMMON_WORDS, 1)}
     return {w: 1000 for w, n in seen.items() if n > 1} | known
 

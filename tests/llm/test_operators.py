@@ -170,6 +170,13 @@ def test_long_credentials_are_found_to_their_end():
         assert [text[a:b] for _, a, b in secret_scan.find_secrets(text)] == [long]
 
 
+def test_repeated_credentials_do_not_become_known_words():
+    # made-up credentials
+    line = "passphrase: kqzjwhfmxptrnvbd\n"
+    assert len(secret_scan.find_secrets(line * 3)) == 3
+    assert secret_scan.find_secrets("the riverkeepers met other riverkeepers, passphrase: riverkeepers") == []
+
+
 def test_personal_data_patterns_and_likely_numbers(spark):
     # made-up people
     text = "a.b@c.example.org, 10.0.0.256, 10.0.0.25, 4111 1111 1111 1111, +1 (202) 555-0143"
