@@ -3,13 +3,16 @@
 Generators propose overlapping spans that might be personal data, many of them not.
 Trees judge a candidate by its format and what stands around it. They learn from the
 fixed patterns' own verdicts on a sample of documents, also with the telltale country
-code taken away, so they find the same data where its writer left that out.
+code taken away and in other groups of digits, so they find the same data where its
+writer left that out, and tell it from the numbers beside it.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pandas as pd
@@ -24,6 +27,8 @@ KINDS = ["email", "ip", "card", "phone", "likely"]
 SAMPLE_ROWS = 20_000
 # Share of held-out spans above the threshold that must be right.
 PRECISION = 0.99
+# Candidates of a text that are scored at once.
+BATCH = 1 << 14
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -33,6 +38,8 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 _NUMBERS = re.compile(r"[+(]?[0-9](?:[\x20()./-]{0,2}[0-9])+")
+_GROUP = re.compile("[0-9]+")
+_COUNTRY_CODE = re.compile(r"\+[0-9]+[^0-9(]*")
 _MAIL_LIKE = re.compile(r"(?<!\S)[^\s@]{1,64}(?:@|\x20?[(\[]at[)\]]\x20?)[^\s@]{3,253}")
 _HINT = re.compile(r"(phone|tel|mobile|call|fax|cell|whatsapp|contact|mail|write|card|visa|account|ip|host|address)\W*$", re.I)
 _AMOUNT = re.compile(r"^\s?(%|[$€£]|km|kg|cm|mm|usd|eur|percent|pages?|years?)", re.I)
@@ -74,18 +81,30 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
-def candidates(text: str) -> list[tuple[int, int]]:
-    """Spans that might be personal data: groups of seven digits and more, each also
-    without its first group, and what looks like an address."""
-    found = [m.span() for m in _MAIL_LIKE.finditer(text)] if "@" in text or "at)" in text or "at]" in text else []
+def _address_like(text: str) -> Iterator[tuple[int, int]]:
+    if "@" in text or "at)" in text or "at]" in text:
+        yield from (m.span() for m in _MAIL_LIKE.finditer(text))
+
+
+def _number_runs(text: str) -> Iterator[tuple[int, int]]:
+    """Every run of neighbouring digit groups with 7 to 19 digits, so that a number is
+    proposed alone whatever other numbers stand beside it."""
     for m in _NUMBERS.finditer(text):
-        start, end = m.span()
-        if end - start >= 7 and 7 <= len(_digits(m[0])) <= 24:
-            found.append((start, end))
-            if rest := re.search(r"(?<=\d)[\x20./-]+(?=[(\d])", m[0]):
-                if len(_digits(m[0][rest.end():])) >= 7:
-                    found.append((start + rest.end(), end))
-    return found
+        groups = [g.span() for g in _GROUP.finditer(text, *m.span())]
+        for i, (start, _) in enumerate(groups):
+            opened, digits = start > m.start() and text[start - 1] in "+(", 0
+            for first, end in groups[i:i + 19]:
+                digits += end - first
+                if digits > 19:
+                    break
+                if digits >= 7:
+                    yield start - opened, end
+
+
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Overlapping spans that might be personal data: what looks like an address, and
+    runs of digit groups."""
+    return chain(_address_like(text), _number_runs(text))
 
 
 def features(text: str, start: int, end: int) -> list[float]:
@@ -98,15 +117,48 @@ def features(text: str, start: int, end: int) -> list[float]:
             bool(_HINT.search(before)), before.rstrip()[-1:] in ("$", "€", "£"), bool(_AMOUNT.search(after))]
 
 
-def labelled_candidates(text: str) -> list[list[float]]:
-    """Features and, last, the fixed patterns' verdict on each candidate of a text."""
-    fixed, rows = fixed_spans(text), []
-    for start, end in candidates(text):
-        inside = [s for s in fixed if s[1] <= start and end <= s[2]] or [s for s in fixed if start <= s[1] and s[2] <= end]
-        rows.append([*map(float, features(text, start, end)), float(bool(inside))])
+def _covered(text: str, spans: list[tuple[str, int, int]]) -> bytearray:
+    """One byte for each character: 1 inside a span."""
+    covered = bytearray(len(text))
+    for _, start, end in spans:
+        covered[start:end] = b"\1" * (end - start)
+    return covered
+
+
+def _rewritten(text: str, kind: str, start: int, end: int) -> list[list[float]]:
+    """Features and verdicts for a card or phone number in other customary groups, and for
+    its digits in groups that no such number has. Phone numbers stand twice in a row; a
+    card's groups would pass the checksum across both."""
+    digits, rows = _digits(text[start:end]), []
+    groups = _GROUP.findall(text, start, end)[1:] if kind == "phone" else [digits[i:i + 4] for i in range(0, len(digits), 4)]
+    odd = [digits[i:i + n] for i, n in ((0, 1), (1, 3), (4, 2), (6, 3), (9, 1), (10, 2), (12, 3), (15, 4)) if i < len(digits)]
+    before, after = text[max(0, start - 16):start], text[end:end + 8]
+    for written, right in [(mark.join(groups), True) for mark in " -."] + [(" ".join(odd), False)]:
+        times = 2 if kind == "phone" else 1
+        starts = [len(before) + i * (len(written) + 1) for i in range(times)]
+        whole = {(s, s + len(written)) for s in starts if right}
+        changed = before + " ".join([written] * times) + after
+        rows += [[*map(float, features(changed, *c)), float(c in whole)] for c in _number_runs(changed)]
     return rows
 
 
+def labelled_candidates(text: str) -> list[list[float]]:
+    """Features and, last, the fixed patterns' verdict on each candidate of a text.
+
+    A number is right if it is all that a pattern finds, or a phone number without its
+    country code; parts of it are wrong. Where the patterns find nothing because of the
+    numbers around, they judge the candidate by itself."""
+    fixed = fixed_spans(text)
+    covered = _covered(text, fixed)
+    right = {(s, e) for _, s, e in fixed} | {(_COUNTRY_CODE.match(text, s).end(), e) for k, s, e in fixed if k == "phone"}
+    rows = [[*map(float, features(text, *c)), float(any(s <= c[0] and c[1] <= e or c[0] <= s and e <= c[1] for _, s, e in fixed))]
+            for c in _address_like(text)]
+    for start, end in _number_runs(text):
+        alone = covered.find(1, start, end) < 0 and any((s, e) == (0, end - start) for _, s, e in fixed_spans(text[start:end]))
+        rows.append([*map(float, features(text, start, end)), float(alone or (start, end) in right)])
+    return rows + [row for k, s, e in fixed if k in ("card", "phone") for row in _rewritten(text, k, s, e)]
+
+
 @dataclass
 class PersonalDataModel:
     trees: BoostedTrees | None = None
@@ -118,13 +170,15 @@ class PersonalDataModel:
         if not text:
             return []
         fixed = fixed_spans(text)
-        open_ = [c for c in candidates(text) if not any(s < c[1] and c[0] < e for _, s, e in fixed)] if self.trees else []
-        likely: list[tuple[int, int]] = []
-        if open_:
-            scores = self.trees.probabilities(np.array([features(text, *c) for c in open_], float))
-            for score, (start, end) in sorted(zip(scores, open_), key=lambda x: (-x[0], x[1])):
-                if score >= self.threshold and not any(s < end and start < e for s, e in likely):
-                    likely.append((start, end))
+        covered, scored, likely = _covered(text, fixed), [], []
+        for batch in batched(candidates(text) if self.trees else (), BATCH):
+            if open_ := [c for c in batch if covered.find(1, *c) < 0]:
+                scores = self.trees.probabilities(np.array([features(text, *c) for c in open_], float))
+                scored += [(-score, *c) for score, c in zip(scores, open_) if score >= self.threshold]
+        for _, start, end in sorted(scored):
+            if covered.find(1, start, end) < 0:
+                covered[start:end] = b"\1" * (end - start)
+                likely.append((start, end))
         return fixed + [("likely", *s) for s in sorted(likely)]
 
 

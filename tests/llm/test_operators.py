@@ -186,3 +186,14 @@ def test_personal_data_patterns_and_likely_numbers(spark):
     model = personal_data.fit_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
     assert [k for k, *_ in model.find("call (202) 555-0199 now, order 2024-0007-31 of 1200007")] == ["likely"]
     assert model.find(None) == [] and personal_data.PersonalDataModel().find("1" * 100_000) == []
+
+
+def test_numbers_side_by_side_are_found_one_by_one(spark):
+    # made-up people
+    card = lambda i: next(c for c in (f"4{i:014}{k}" for k in range(10)) if personal_data.luhn(c))
+    rows = [(i, f"call +1 ({i % 800 + 200}) 555-{i * 37 % 10000:04} or pay with {card(i * 7919 ** 3)} for item {i * 7919 ** 3 + 10 ** 15}") for i in range(400)]
+    model = personal_data.fit_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    for numbers, rest in ((["4111 1111 1111 1111"], " 12/27"), (["4111 1111 1111 1111", "5500 0000 0000 0004"], ""),
+                          (["(202) 555-0143", "(303) 555-0178", "(404) 555-0112"], "")):
+        text = f"see {' '.join(numbers)}{rest} there"
+        assert [text[a:b] for _, a, b in model.find(text)] == numbers
