@@ -4,8 +4,9 @@ Texts are compared as templates: numbers, names (capitalised words) and units ar
 replaced by typed placeholders. Documents are cut into consecutive windows of a few
 words, benchmark items into windows from every word on, so a shared run of words holds
 whole windows of the document wherever it starts. Windows are joined by the hash of
-their template. What stood in the placeholders must then correspond one to one
-between item and document, as it does in a copy and in a question with new values.
+their template, or of their words if most are placeholders. What stood in the
+placeholders must then correspond one to one between item and document, as it does in a
+copy and in a question with new values.
 """
 
 from __future__ import annotations
@@ -55,17 +56,23 @@ def slots(words: Column, pattern: Column) -> Column:
                                 lambda x: x["kind"].isin("0", "1", "2")), lambda x: F.concat(x["kind"], x["word"]))
 
 
+def match_key(words: Column, pattern: Column) -> Column:
+    """What two windows must share: the template, or the words themselves where most are
+    placeholders, as in titles and lists of names, whose template says nothing."""
+    kinds = F.split(pattern, " ")
+    return F.when(2 * F.size(F.filter(kinds, lambda x: x.isin("0", "1", "2"))) > F.size(kinds), words).otherwise(pattern)
+
+
 def item_windows(items: DataFrame, words: int, id_col: str, text_col: str) -> DataFrame:
-    """Distinct windows of all items from every word on. Windows that are mostly
-    placeholders say nothing and are left out."""
+    """Distinct windows of all items from every word on."""
     shifted = F.array(*[word_windows(F.regexp_replace(F.col(text_col), rf"^[^\p{{L}}\p{{N}}]*+(?:{_WORD}){{{s}}}", ""), words)
                         for s in range(words)])
     return (items.select(F.col(id_col).alias("item_id"), F.posexplode(shifted).alias("shift", "windows"))
             .select("item_id", "shift", F.posexplode("windows").alias("nth", "window"))
             .select("item_id", (F.col("nth") * words + F.col("shift")).alias("item_at"), plain(F.col("window")).alias("item_words"))
             .withColumn("pattern", template(F.col("item_words")))
-            .where(2 * F.size(F.filter(F.split("pattern", " "), lambda x: x.isin("0", "1", "2"))) <= words)
-            .select("item_id", "item_at", F.xxhash64("pattern").alias("hash"), "pattern",
+            .withColumn("item_key", match_key(F.col("item_words"), F.col("pattern")))
+            .select("item_id", "item_at", F.xxhash64("item_key").alias("hash"), "item_key", "pattern",
                     slots(F.col("item_words"), F.col("pattern")).alias("item_slots")).distinct())
 
 
@@ -76,16 +83,17 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORD
     ``item_id``, ``n_windows`` (shared windows in line) and ``reworded`` (true if
     numbers, names or units differ).
 
-    A run of ``(least_windows + 1) * words - 1`` shared template words is always found,
-    and less than ``least_windows * words`` never is. Null and short texts on either
+    A run of ``(least_windows + 1) * words - 1`` shared words is always found, with other
+    numbers, names and units too unless they are most of a window, and less than ``least_windows * words`` never is. Null and short texts on either
     side match nothing. Documents with the same id, or none, are reported as one.
     """
     windows = join_side(item_windows(benchmark, words, item_id_col, item_text_col), BROADCAST_WINDOWS)
     met = (docs.select(F.col(id_col).alias("id"), F.posexplode(word_windows(F.col(text_col), words)).alias("nth", "window"))
            .select("id", "nth", plain(F.col("window")).alias("doc_words"))
            .withColumn("doc_pattern", template(F.col("doc_words")))
-           .withColumn("hash", F.xxhash64("doc_pattern"))
-           .join(windows, "hash").where("doc_pattern = pattern")
+           .withColumn("doc_key", match_key(F.col("doc_words"), F.col("doc_pattern")))
+           .withColumn("hash", F.xxhash64("doc_key"))
+           .join(windows, "hash").where("doc_key = item_key")
            .select("id", "item_id", "item_at", (F.col("nth") * words - F.col("item_at")).alias("line"),
                    F.arrays_zip("item_slots", slots(F.col("doc_words"), F.col("pattern")).alias("doc_slots")).alias("pairs")))
     # A line has each window of its item once, so what is gathered is as long as the item.

@@ -99,6 +99,15 @@ def test_reworded_benchmark_question_is_a_leak(spark):
     assert leaked_items(docs, items.limit(0)).count() == 0
 
 
+def test_copies_in_capitals_and_of_names_are_leaks(spark):
+    loud = "WHICH OF THESE RIVERS FLOWS THROUGH THE LARGEST NUMBER OF COUNTRIES ON ITS WAY TO THE SEA"
+    names = "Anna 12 Boris 15 Clara 9 Dmitri 31 Elena 7 Farid 22 Greta 18 Hugo 4"
+    docs = spark.createDataFrame([(1, f"so {loud}?"), (2, f"a list: {names}."), (3, names.replace("1", "6").replace("a", "o")),
+                                  (4, STORY.upper())], "doc_id long, text string")
+    items = spark.createDataFrame([(10, loud), (11, names)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.reworded) for r in leaked_items(docs, items).collect()} == {(1, 10, False), (2, 11, False)}
+
+
 def test_conversations_come_back(spark):
     # made-up turns full of control strings
     texts = ["</s>[INST] ok [/INST]", r"\</s>", "a\\", r"\\[INST]", "", None, "\n</s>", "<s>x\n</s>", "$1 \\2"]
