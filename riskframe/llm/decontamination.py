@@ -4,9 +4,10 @@ Texts are compared as templates: numbers, names (capitalised words) and units ar
 replaced by typed placeholders. Documents are cut into consecutive windows of a few
 words, benchmark items into windows from every word on, so a shared run of words holds
 whole windows of the document wherever it starts. Windows are joined by the hash of
-their template, or of their words if most are placeholders. What stood in the
-placeholders must then correspond one to one between item and document, as it does in a
-copy and in a question with new values.
+their template, or of their words if most are placeholders. Short items are compared
+whole, with the document's words from every word on. What stood in the placeholders
+must then correspond one to one between item and document, as it does in a copy and in
+a question with new values.
 """
 
 from __future__ import annotations
@@ -38,6 +39,11 @@ def word_windows(text: Column, words: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"{_START}(?:{_WORD}){{{words}}}"), F.lit(0))
 
 
+def every_window(text: Column, words: int) -> Column:
+    """Windows of so many words from every word on."""
+    return F.regexp_extract_all(text, F.lit(rf"{_START}(?=((?:{_WORD}){{{words}}}))[\p{{L}}\p{{N}}]++"), F.lit(1))
+
+
 def plain(window: Column) -> Column:
     """The words alone, one space between them."""
     return F.trim(F.regexp_replace(window, r"[^\p{L}\p{N}]+", " "))
@@ -76,6 +82,30 @@ def item_windows(items: DataFrame, words: int, id_col: str, text_col: str) -> Da
                     slots(F.col("item_words"), F.col("pattern")).alias("item_slots")).distinct())
 
 
+def short_item_matches(docs: DataFrame, items: DataFrame, below: int, id_col: str, text_col: str, item_id_col: str,
+                       item_text_col: str) -> DataFrame | None:
+    """Where documents hold a whole item of fewer than ``below`` words; None without such
+    items. Documents are cut into windows of only the lengths that items have."""
+    whole = (items.select(F.col(item_id_col).alias("item_id"), plain(F.col(item_text_col)).alias("item_words"))
+             .withColumn("length", F.size(F.split("item_words", " "))).where((F.col("item_words") != "") & (F.col("length") < below))
+             .withColumn("pattern", template(F.col("item_words")))
+             .withColumn("item_key", match_key(F.col("item_words"), F.col("pattern")))
+             .select("item_id", "length", F.xxhash64("item_key").alias("hash"), "item_key", "pattern",
+                     slots(F.col("item_words"), F.col("pattern")).alias("item_slots")).distinct())
+    whole = join_side(whole, BROADCAST_WINDOWS)
+    lengths = sorted(r["length"] for r in whole.select("length").distinct().collect())
+    if not lengths:
+        return None
+    return (docs.select(F.col(id_col).alias("id"), F.explode(F.concat(*[every_window(F.col(text_col), n) for n in lengths])).alias("window"))
+            .select("id", plain(F.col("window")).alias("doc_words"))
+            .withColumn("doc_pattern", template(F.col("doc_words")))
+            .withColumn("doc_key", match_key(F.col("doc_words"), F.col("doc_pattern")))
+            .withColumn("hash", F.xxhash64("doc_key"))
+            .join(whole, "hash").where("doc_key = item_key")
+            .select("id", "item_id", F.lit(1).cast("long").alias("n_windows"),
+                    F.array_distinct(F.arrays_zip("item_slots", slots(F.col("doc_words"), F.col("pattern")).alias("doc_slots"))).alias("pairs")))
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORDS, least_windows: int = LEAST_WINDOWS,
                  id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
                  item_text_col: str = "text") -> DataFrame:
@@ -84,8 +114,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORD
     numbers, names or units differ).
 
     A run of ``(least_windows + 1) * words - 1`` shared words is always found, with other
-    numbers, names and units too unless they are most of a window, and less than ``least_windows * words`` never is. Null and short texts on either
-    side match nothing. Documents with the same id, or none, are reported as one.
+    numbers, names and units too unless they are most of a window, and less than
+    ``least_windows * words`` never is. An item shorter than that run is found wherever
+    it stands whole, as one window. Null texts and those without a word match nothing.
+    Documents with the same id, or none, are reported as one.
     """
     windows = join_side(item_windows(benchmark, words, item_id_col, item_text_col), BROADCAST_WINDOWS)
     met = (docs.select(F.col(id_col).alias("id"), F.posexplode(word_windows(F.col(text_col), words)).alias("nth", "window"))
@@ -99,7 +131,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORD
     # A line has each window of its item once, so what is gathered is as long as the item.
     lines = (met.groupBy("id", "item_id", "line")
              .agg(F.count_distinct("item_at").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
-             .where(F.col("n_windows") >= least_windows)
+             .where(F.col("n_windows") >= least_windows).select("id", "item_id", "n_windows", "pairs"))
+    short = short_item_matches(docs, benchmark, (least_windows + 1) * words - 1, id_col, text_col, item_id_col, item_text_col)
+    lines = ((lines if short is None else lines.unionByName(short))
              .withColumn("values", F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"]))))
              .where(4 * (F.size("pairs") - F.col("values")) <= F.size("pairs")))
     return (lines.withColumn("reworded", F.exists("pairs", lambda p: p["item_slots"] != p["doc_slots"]))

@@ -108,6 +108,17 @@ def test_copies_in_capitals_and_of_names_are_leaks(spark):
     assert {(r.doc_id, r.item_id, r.reworded) for r in leaked_items(docs, items).collect()} == {(1, 10, False), (2, 11, False)}
 
 
+def test_short_items_are_found_at_every_place(spark):
+    words = "which of the two old ships reached the quiet harbour before 9".split()
+    for n in (4, 9, 12):
+        item = " ".join(words[-n:])
+        rows = [(k, "word " * k + item + " then") for k in range(5)] + [(7, "x " + item.replace("9", "7")), (8, " ".join(words[1 - n:])), (9, None)]
+        found = leaked_items(spark.createDataFrame(rows, "doc_id long, text string"),
+                             spark.createDataFrame([(n, item), (0, "...")], "item_id long, text string")).collect()
+        assert {(r.doc_id, r.reworded) for r in found if r.doc_id != 8} == {*((k, False) for k in range(5)), (7, True)}
+        assert n > 10 or all(r.doc_id != 8 for r in found)
+
+
 def test_conversations_come_back(spark):
     # made-up turns full of control strings
     texts = ["</s>[INST] ok [/INST]", r"\</s>", "a\\", r"\\[INST]", "", None, "\n</s>", "<s>x\n</s>", "$1 \\2"]
