@@ -14,13 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.storage import bounded_sample
-
 BUCKET_BITS = 15
-SAMPLE_ROWS = 2000
+# Rows of each language that the model learns from.
+SAMPLE_ROWS = 1000
 UNKNOWN = "und"
 
 
@@ -126,8 +125,8 @@ def train_language_model(rows: list[tuple[str, np.ndarray, np.ndarray]], size: i
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Model of the languages in ``labelled``, trained on at most ``rows`` of its rows
-    chosen by a hash of their ids. Whole texts are read where they lie; only subword
+    """Model of the languages in ``labelled``, trained on at most ``rows`` rows of each,
+    chosen by a hash of their ids, so that rare languages are learned too. Whole texts are read where they lie; only subword
     counts, of bounded size, reach the driver. Rows without language or letter are skipped."""
     @F.pandas_udf("struct<buckets array<int>, counts array<int>>")
     def counted(texts: pd.Series) -> pd.DataFrame:
@@ -136,9 +135,12 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
         return pd.DataFrame({"buckets": at, "counts": [c[i] for c, i in zip(found, at)]})
 
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    sample = (bounded_sample(known, F.col(id_col), rows)
-              .select(F.col(lang_col).cast("string").alias("lang"), counted(text_col).alias("found"))
-              .limit(rows).toPandas())
+    keyed = known.select(F.col(lang_col).cast("string").alias("lang"), F.xxhash64(id_col).alias("digest"), F.col(text_col).alias("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
+    # The cuts are found without reading texts. Rows that share an id share its hash, so the second pass counts again.
+    cuts = keyed.select("lang", "digest", place.alias("place")).where(F.col("place") <= rows).groupBy("lang").agg(F.max("digest").alias("cut"))
+    sample = (keyed.join(F.broadcast(cuts), "lang").where("digest <= cut").select("lang", "digest", counted("text").alias("found"))
+              .withColumn("place", place).where(F.col("place") <= rows).select("lang", "found").toPandas())
     return train_language_model(sorted(
         ((r.lang, np.array(r.found["buckets"], int), np.array(r.found["counts"], float))
          for r in sample.itertuples() if len(r.found["buckets"])), key=lambda r: (r[0], r[2].sum(), r[1].sum())[1:]))

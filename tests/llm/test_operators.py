@@ -163,6 +163,14 @@ def test_languages_are_told_apart(spark, docs):
     assert {tuple(r) for r in odd} == {("und", 0.0, True)}
 
 
+def test_rare_languages_are_learned(spark):
+    parts = {"en": "the and with this of there which", "de": "der und nicht eine über schon mit"}
+    rng = np.random.default_rng(1)
+    rows = [(i, " ".join(rng.choice(parts[lang].split(), 12)), lang) for i in range(6000) for lang in ("de" if i % 300 == 0 else "en",)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows=20)
+    assert model.predict("und schon nicht mit der eine über der und")[0] == "de"
+
+
 def test_secrets_by_pattern_and_by_guess_cost():
     # made-up credentials
     text = "token = abcdef1 and pwd: hunter then passphrase: 'xK9#vQ2!mZ7pLw' but passphrase: 'password123'"
