@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from riskframe.llm import secret_scan
 from riskframe.llm.decontamination import leaked_items
 from riskframe.llm.language import fit_languages, language_of
+from riskframe.llm.merkle import folded, merkle_proofs, proof_digest, record_hash
 from riskframe.llm.packing import pack_documents
 from riskframe.llm.personal_data import fit_personal_data, personal_spans
 from riskframe.llm.quality import COUNTS, fit_quality, with_quality
@@ -108,3 +109,21 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, sf_dir, "documents"), byte_bpe(), window=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merkle proof of every document, and whether it still holds for the documents as
+    presented: a seventh of them, by a hash of the id, come with another length."""
+    docs = read_table(spark, sf_dir, "documents")
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    length = F.col("n_chars").cast("long")
+
+    def leaf(n_chars: Column) -> Column:
+        return record_hash(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    leaves = docs.select("doc_id", "lang", leaf(length).alias("leaf"),
+                         F.when(changed, leaf(length + 1)).alias("presented"))
+    proofs = merkle_proofs(leaves)
+    return (proofs.withColumn("folded_root", folded(F.coalesce("presented", "leaf"), F.col("proof")))
+            .select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+                    (F.col("folded_root") == F.col("root")).alias("verified")))
