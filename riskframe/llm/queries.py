@@ -18,6 +18,7 @@ from riskframe.llm.personal_data import fit_personal_data, personal_spans
 from riskframe.llm.quality import COUNTS, fit_quality, with_quality
 from riskframe.llm.sharding import shard_along_curve
 from riskframe.llm.simhash import near_duplicate_groups
+from riskframe.llm.substrings import without_repeats
 from riskframe.llm.wavelet import read_token_shards, write_token_shards
 from riskframe.session import work_dir
 from riskframe.sources.tables import read_table
@@ -127,3 +128,9 @@ def dataset_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (proofs.withColumn("folded_root", folded(F.coalesce("presented", "leaf"), F.col("proof")))
             .select("doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
                     (F.col("folded_root") == F.col("root")).alias("verified")))
+
+
+def repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words and more that an earlier one has."""
+    kept = without_repeats(read_table(spark, sf_dir, "documents").select("doc_id", "text"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
