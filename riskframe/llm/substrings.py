@@ -209,10 +209,8 @@ def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
                 ids, marks = (np.repeat(batch[c].to_numpy()[first:first + len(begins)], counts) for c in ("id", "mark"))
                 yield pd.DataFrame({"a": a[at], "b": b[at], "id": ids, "mark": marks, "begin": np.concatenate(begins)})
 
+    # Hashed again for the join below: that takes less than to keep all windows.
     verified = _beside(texts, possible, "inner").mapInPandas(windows, "a long, b long, id long, mark long, begin long")
-    path = work_dir(spark, "windows")
-    verified.write.option("compression", "zstd").parquet(path)
-    verified = spark.read.parquet(path)
     first = verified.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
     found = verified.join(first, ["a", "b"]).where("id > first").groupBy("id", "mark").agg(F.collect_list("begin").alias("begins"))
     whole = again.select("id", "mark", F.array(F.lit(0).cast("long"), "n_words").alias("ends"))
