@@ -192,7 +192,8 @@ def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
     searched = parsed.join(again, ["id", "mark"], "left_anti")
 
     listed = searched.select("id", "mark", F.posexplode("symbols").alias("nth", "symbol"))
-    shared = listed.groupBy("symbol").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("symbol")
+    # Stored, so that the join is dealt by itself and a symbol of very many documents is split over tasks.
+    shared = stored(listed.groupBy("symbol").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("symbol"))
     known = listed.join(shared, "symbol").groupBy("id", "mark").agg(F.collect_list("nth").alias("shared"))
     possible = (searched.select("id", "mark", "n_words", "low", "high").join(known, ["id", "mark"], "left")
                 .select("id", "mark", _possible("n_words", "low", "high", "shared", size).alias("runs"))
@@ -211,7 +212,7 @@ def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
 
     # Hashed again for the join below: that takes less than to keep all windows.
     verified = _beside(texts, possible, "inner").mapInPandas(windows, "a long, b long, id long, mark long, begin long")
-    first = verified.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    first = stored(verified.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last"))
     found = verified.join(first, ["a", "b"]).where("id > first").groupBy("id", "mark").agg(F.collect_list("begin").alias("begins"))
     whole = again.select("id", "mark", F.array(F.lit(0).cast("long"), "n_words").alias("ends"))
     return found.select("id", "mark", _covered("begins", size).alias("runs")).unionByName(
