@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm.storage import join_side
+
 BUCKET_BITS = 15
 # Rows of each language that the model learns from.
 SAMPLE_ROWS = 1000
@@ -99,7 +101,7 @@ def train_language_model(rows: list[tuple[str, np.ndarray, np.ndarray]], size: i
     rng = np.random.default_rng(seed)
     embed = rng.normal(0, 0.1, (1 << BUCKET_BITS, size))
     out, bias = rng.normal(0, 0.1, (size, len(languages))), np.zeros(len(languages))
-    data = [(languages.index(lang), buckets, counts / counts.sum()) for lang, buckets, counts in rows]
+    data = [(languages.index(lang), buckets, (counts / counts.sum()).astype(np.float32)) for lang, buckets, counts in rows]
     fit = [d for i, d in enumerate(data) if i % 5 != 4]
     for epoch in range(epochs):
         for k in rng.permutation(len(fit)):
@@ -128,22 +130,28 @@ def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Model of the languages in ``labelled``, trained on at most ``rows`` rows of each,
     chosen by a hash of their ids, so that rare languages are learned too. Whole texts are read where they lie; only subword
     counts, of bounded size, reach the driver. Rows without language or letter are skipped."""
-    @F.pandas_udf("struct<buckets array<int>, counts array<int>>")
+    @F.pandas_udf("struct<buckets binary, counts binary>")
     def counted(texts: pd.Series) -> pd.DataFrame:
         found = [bucket_counts(t) for t in texts]
         at = [np.flatnonzero(c) for c in found]
-        return pd.DataFrame({"buckets": at, "counts": [c[i] for c, i in zip(found, at)]})
+        return pd.DataFrame({"buckets": [i.astype("<u2").tobytes() for i in at],
+                             "counts": [c[i].clip(max=2 ** 32 - 1).astype("<u4").tobytes() for c, i in zip(found, at)]})
 
     known = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     keyed = known.select(F.col(lang_col).cast("string").alias("lang"), F.xxhash64(id_col).alias("digest"), F.col(text_col).alias("text"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("digest"))
-    # The cuts are found without reading texts. Rows that share an id share its hash, so the second pass counts again.
-    cuts = keyed.select("lang", "digest", place.alias("place")).where(F.col("place") <= rows).groupBy("lang").agg(F.max("digest").alias("cut"))
-    sample = (keyed.join(F.broadcast(cuts), "lang").where("digest <= cut").select("lang", "digest", counted("text").alias("found"))
-              .withColumn("place", place).where(F.col("place") <= rows).select("lang", "found").toPandas())
-    return train_language_model(sorted(
-        ((r.lang, np.array(r.found["buckets"], int), np.array(r.found["counts"], float))
-         for r in sample.itertuples() if len(r.found["buckets"])), key=lambda r: (r[0], r[2].sum(), r[1].sum())[1:]))
+    # The cuts are found without reading texts. A language's smallest hashes lie in its share of the range of hashes;
+    # twice that share is ranked, not all rows. Rows that share an id share its hash, so the second pass counts again.
+    ranked, n = 2 * max(rows, 50), F.count(F.lit(1))
+    shares = join_side(keyed.groupBy("lang").agg(
+        F.when(n > ranked, (2.0 ** 64 * ranked / n - 2.0 ** 63).cast("long")).otherwise(2 ** 63 - 1).alias("most")))
+    cuts = join_side(keyed.select("lang", "digest").join(shares, "lang").where("digest <= most").select("lang", "digest", place.alias("place"))
+                     .where(F.col("place") <= rows).groupBy("lang").agg(F.max("digest").alias("cut")))
+    sample = (keyed.join(cuts, "lang").where("digest <= cut").select("lang", "digest", counted("text").alias("found"))
+              .withColumn("place", place).where(F.col("place") <= rows).select("lang", "found.buckets", "found.counts").toArrow())
+    learned = [(lang.as_py(), np.frombuffer(buckets.as_py(), "<u2"), np.frombuffer(counts.as_py(), "<u4"))
+               for lang, buckets, counts in zip(*sample.columns) if buckets.as_py()]
+    return train_language_model(sorted(learned, key=lambda r: (int(r[2].sum()), int(r[1].sum()))))
 
 
 def language_of(text: Column, model: LanguageModel, min_score: float = 0.5) -> Column:
