@@ -3,8 +3,7 @@
 A window with ``orderBy`` and no ``partitionBy`` sorts the whole table in one
 task. These helpers split the order into contiguous buckets, number rows
 inside each bucket with a partitioned window, and add the bucket's offset
-(the row count of all earlier buckets). Only per-bucket counts reach the
-driver, and their number is bounded by the bucket count.
+(the row count of all earlier buckets), joined from a table of one row per bucket.
 """
 
 from __future__ import annotations
@@ -15,65 +14,58 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import partitions_for, stored
+
 # Rows per bucket aimed for; one bucket is sorted by one task.
 TARGET_BUCKET_ROWS = 2_000_000
 
 
-def _offsets_expr(bucket: Column, counts: dict, n_buckets: int) -> Column:
-    """Rows in all earlier buckets, as a literal lookup of bounded size."""
-    offsets, running = [], 0
-    for b in range(n_buckets):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    if n_buckets == 1:
-        return F.lit(0).cast("bigint")
-    return F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]), bucket + 1)
+def _with_offset(df: DataFrame, bucket: str, amount: Column, name: str) -> DataFrame:
+    """``df`` with the sum of ``amount`` over all earlier buckets, joined from a table of
+    one row per bucket."""
+    earlier = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (df.groupBy(bucket).agg(amount.alias("_amount"))
+               .select(bucket, F.coalesce(F.sum("_amount").over(earlier), F.lit(0)).alias(name)))
+    return df.join(F.broadcast(offsets), bucket)
 
 
 def range_buckets(df: DataFrame, order_col: str, name: str = "_bucket",
-                  target_rows: int = TARGET_BUCKET_ROWS) -> tuple[DataFrame, int]:
+                  target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """Add a bucket number that is non-decreasing in ``order_col`` (numeric,
     non-null). Boundaries come from approximate quantiles; exactness of later
     positions does not depend on them, only bucket sizes do."""
     n = df.count()
     n_buckets = max(1, math.ceil(n / target_rows))
     if n_buckets == 1:
-        return df.withColumn(name, F.lit(0)), 1
+        return df.withColumn(name, F.lit(0))
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = df.agg(F.percentile_approx(F.col(order_col).cast("double"), probs, max(10_000, 10 * n_buckets))).first()[0]
     splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
     bucketizer = Bucketizer(splits=splits, inputCol="_order_value", outputCol="_bucket_d")
-    out = (bucketizer.transform(df.withColumn("_order_value", F.col(order_col).cast("double")))
-           .withColumn(name, F.col("_bucket_d").cast("int"))
-           .drop("_order_value", "_bucket_d"))
-    return out, len(splits) - 1
+    return (bucketizer.transform(df.withColumn("_order_value", F.col(order_col).cast("double")))
+            .withColumn(name, F.col("_bucket_d").cast("int"))
+            .drop("_order_value", "_bucket_d"))
 
 
 def global_row_number(df: DataFrame, order_cols: list[str], name: str = "row_number",
                       target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """0-based position of each row in the order of ``order_cols`` (the first
     one numeric and non-null; the others break ties)."""
-    bucketed, n_buckets = range_buckets(df, order_cols[0], "_bucket", target_rows)
-    counts = {r["_bucket"]: r["count"] for r in bucketed.groupBy("_bucket").count().collect()}
+    bucketed = range_buckets(df, order_cols[0], "_bucket", target_rows)
     w = Window.partitionBy("_bucket").orderBy(*[F.col(c) for c in order_cols])
-    return (bucketed
-            .withColumn(name, F.row_number().over(w) - 1 + _offsets_expr(F.col("_bucket"), counts, n_buckets))
-            .drop("_bucket"))
+    return (_with_offset(bucketed, "_bucket", F.count(F.lit(1)), "_before")
+            .select(*df.columns, (F.row_number().over(w) - 1 + F.col("_before")).alias(name)))
 
 
 def cumulative_sum(df: DataFrame, order_col: str, value_col: str, name: str,
                    target_rows: int = TARGET_BUCKET_ROWS) -> DataFrame:
     """Sum of ``value_col`` over all rows strictly before each row in the order
     of ``order_col`` (unique, numeric), computed bucket by bucket."""
-    bucketed, n_buckets = range_buckets(df, order_col, "_bucket", target_rows)
-    totals = {r["_bucket"]: r["s"] for r in
-              bucketed.groupBy("_bucket").agg(F.sum(value_col).alias("s")).collect()}
+    bucketed = range_buckets(df, order_col, "_bucket", target_rows)
     w = (Window.partitionBy("_bucket").orderBy(order_col)
          .rowsBetween(Window.unboundedPreceding, -1))
-    return (bucketed
-            .withColumn(name, F.coalesce(F.sum(value_col).over(w), F.lit(0))
-                        + _offsets_expr(F.col("_bucket"), totals, n_buckets))
-            .drop("_bucket"))
+    return (_with_offset(bucketed, "_bucket", F.sum(value_col), "_before")
+            .select(*df.columns, (F.coalesce(F.sum(value_col).over(w), F.lit(0)) + F.col("_before")).alias(name)))
 
 
 # Hex digits of the MD5 key used to bucket rows for hash-ordered ranks.
@@ -110,18 +102,12 @@ def sorted_positions(df: DataFrame, order: list[Column], name: str = "_pos",
     """0-based position of each row in any sort order (strings and descending
     keys included): range-partition on the order (Spark samples the
     boundaries), sort within each partition, and add the row counts of the
-    earlier partitions. The ranged rows are persisted once so that every later
-    use sees the same boundaries."""
-    from pyspark import StorageLevel
-
-    from riskframe.session import partitions_for
+    earlier partitions. The ranged rows are stored once so that every later use sees
+    the same boundaries."""
     n = df.count()
     parts = partitions_for(df.sparkSession, n, target_rows)
-    ranged = (df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)))
-              .persist(StorageLevel.MEMORY_AND_DISK))
-    counts = {r["_pid"]: r["count"] for r in ranged.groupBy("_pid").count().collect()}
-    width = max(counts, default=0) + 1
-    return (ranged.withColumn(name, _offsets_expr(F.col("_pid"), counts, width) + F.col("_local"))
-            .drop("_pid", "_local"))
+    ranged = stored(df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                    .withColumn("_pid", F.spark_partition_id())
+                    .withColumn("_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+    return (_with_offset(ranged, "_pid", F.count(F.lit(1)), "_before")
+            .select(*df.columns, (F.col("_before") + F.col("_local")).alias(name)))

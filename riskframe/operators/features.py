@@ -85,6 +85,11 @@ def create_features(tx: DataFrame, key: str = CUSTOMER, amount: str = AMOUNT,
     )
 
 
+def with_labels(featured: DataFrame, labels: DataFrame, key: str = CUSTOMER) -> DataFrame:
+    """Featured rows with the columns of ``labels`` (one row per customer) at the end."""
+    return featured.join(splittable(labels, key), key, "left").select(*featured.columns, *[c for c in labels.columns if c != key])
+
+
 def feature_label_projection(featured: DataFrame) -> DataFrame:
     """Only the model inputs: identifiers, raw timestamp and legacy target dropped."""
     keep = ["transaction_amount", "age", "income", "gender", "education", "marital_status",

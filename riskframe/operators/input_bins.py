@@ -34,7 +34,7 @@ def binned(featured: DataFrame, edges: dict[str, list[float]], keep: list[Column
     """``keep``, ``column_name`` and ``bin`` for every row and input. A bin is the number of
     edges below the value, '=' and the text itself, or 'null'."""
     def number(value: Column, cuts: list[float]) -> Column:
-        return F.size(F.filter(F.lit(cuts or [0.0]), lambda edge: edge < value)).cast("string")
+        return F.size(F.filter(F.lit(cuts), lambda edge: edge < value)).cast("string") if cuts else F.lit("0")
 
     bins = {c: number(v, edges[c]) for c, v in _values().items()}
     missing = {c: v.isNull() for c, v in _values().items()} | {c: F.col(c).isNull() for c in CATEGORICAL_FEATURES}

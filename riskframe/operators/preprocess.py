@@ -6,9 +6,8 @@ Fitting is one aggregate pass over the featured rows plus the exact median
 search (``functions.quantiles``). For each numeric input it takes the median,
 the non-null count, mean and squared deviations; the
 statistics after imputation follow by merging the non-null group with the
-imputed copies of the median (the pairwise variance update), so no second
-pass is needed. For each categorical input it takes the deterministic mode,
-the null count and the sorted set of values (a categorical vocabulary).
+imputed copies of the median (the pairwise variance update). Counts of each
+categorical input's values give its mode, gaps and vocabulary.
 
 The fitted preprocessor is a stock ``PipelineModel`` holding one
 ``SQLTransformer`` whose statement carries the fitted numbers as literals, so
@@ -31,6 +30,8 @@ from riskframe.functions.quantiles import exact_quantiles
 from riskframe.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
 FEATURES_COL = "features"
+# Values of one text column that can become matrix columns.
+MAX_CATEGORIES = 10_000
 
 
 @dataclass
@@ -71,10 +72,6 @@ def fit_statistics(df: DataFrame, numeric: list[str], categorical: list[str],
             aggs.append(F.percentile_approx(v, 0.5, accuracy).cast("double").alias(f"med{i}"))
         aggs += [F.count(v).alias(f"c{i}"), F.avg(v).alias(f"mu{i}"), F.var_pop(v).alias(f"vp{i}"),
                  (F.min(v) == F.max(v)).alias(f"same{i}")]
-    for i, c in enumerate(categorical):
-        aggs += [F.mode(F.col(c), deterministic=True).alias(f"mode{i}"),
-                 F.count_if(F.col(c).isNull()).alias(f"nul{i}"),
-                 F.array_sort(F.collect_set(F.col(c))).alias(f"cats{i}")]
     row = df.agg(*aggs).first()
     n = row["_n"]
     if exact and numeric:
@@ -95,9 +92,26 @@ def fit_statistics(df: DataFrame, numeric: list[str], categorical: list[str],
         if row[f"same{i}"]:  # sums of equal values round; the column is constant all the same
             mean, scale = med, 1.0
         nums.append(NumericFit(c, med, k, mean, scale))
-    cats = [CategoricalFit(c, row[f"mode{i}"], row[f"nul{i}"], sorted(row[f"cats{i}"] or []))
-            for i, c in enumerate(categorical)]
-    return nums, cats
+    return nums, fit_categories(df, categorical) if categorical else []
+
+
+def fit_categories(df: DataFrame, columns: list[str]) -> list[CategoricalFit]:
+    """Mode (the smallest of the most frequent values), gaps and sorted values of each text
+    column. Values are counted by a shuffled aggregate, whatever their number. Each one
+    becomes a matrix column, so more than MAX_CATEGORIES are an error, not a model."""
+    values = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.col(c).alias("value")) for i, c in enumerate(columns)])))
+    counts = values.groupBy("i", "value").agg(F.count(F.lit(1)).alias("n")).persist()
+    known = F.col("value").isNotNull()
+    summary = {r["i"]: r for r in counts.groupBy("i").agg(
+        F.min(F.when(known, F.struct((-F.col("n")).alias("n"), "value")))["value"].alias("mode"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("gaps"), F.count("value").alias("kinds")).collect()}
+    for i, row in summary.items():
+        if row["kinds"] > MAX_CATEGORIES:
+            raise ValueError(f"column {columns[i]} has {row['kinds']} values; one-hot encoding takes at most {MAX_CATEGORIES}")
+    found = counts.where(known).select("i", "value").collect()
+    counts.unpersist()
+    return [CategoricalFit(c, summary[i]["mode"] if i in summary else None, summary[i]["gaps"] if i in summary else 0,
+                           sorted(r["value"] for r in found if r["i"] == i)) for i, c in enumerate(columns)]
 
 
 class Preprocessor:

@@ -10,6 +10,7 @@ from riskframe.operators import features as feats
 from riskframe.operators import input_bins, scoring, segments
 from riskframe.operators.preprocess import FEATURES_COL
 from riskframe.plans import preparation, serving
+from riskframe.session import stored
 
 INPUTS = [*feats.NUMERIC_FEATURES, *feats.CATEGORICAL_FEATURES]
 
@@ -17,8 +18,8 @@ INPUTS = [*feats.NUMERIC_FEATURES, *feats.CATEGORICAL_FEATURES]
 def input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population stability of every model input between the history and the new batch."""
     batch = preparation.accepted_batch(preparation.score_batch_lines(spark, data_dir))
-    return input_bins.population_stability(feats.create_features(preparation.transactions(spark, data_dir)),
-                                           feats.create_features(batch))
+    return input_bins.population_stability(preparation.featured_once(preparation.transactions(spark, data_dir)),
+                                           preparation.featured_once(batch))
 
 
 def _bin_sql(c: str) -> str:
@@ -42,7 +43,7 @@ FROM (SELECT bin, sum(h) AS h, sum(b) AS b, greatest(sum(h), 0.5) / (SELECT coun
 def weight_of_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of evidence of every bin of every model input against the proxy label."""
     tx = preparation.transactions(spark, data_dir)
-    labelled = feats.create_features(tx, labels=segments.segment_customers(tx).labels())
+    labelled = stored(feats.create_features(tx, labels=segments.segment_customers(tx).labels()))
     return input_bins.weight_of_evidence(labelled.where(F.col(preparation.LABEL).isNotNull()), preparation.LABEL)
 
 

@@ -22,7 +22,7 @@ from riskframe.operators import segments
 from riskframe.operators.preprocess import (FEATURES_COL, Preprocessor, fit_preprocessor,
                                             matrix_feature_names as names_table, one_hot_lookup)
 from riskframe.plans import intake
-from riskframe.session import build_session, checkpoint_root, work_dir
+from riskframe.session import build_session, checkpoint_root, stored, work_dir
 from riskframe.sources.tables import read_table
 from riskframe.sources.upload_csv import TRAINING_SCHEMA, parse_text_columns, read_csv_text, read_scoring_lines
 
@@ -34,8 +34,13 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "transactions")
 
 
+def featured_once(tx: DataFrame) -> DataFrame:
+    """The features of all transactions, computed once: fitting reads them several times."""
+    return stored(feats.create_features(tx))
+
+
 def fitted_preprocessor(tx: DataFrame, exact: bool = True) -> Preprocessor:
-    return fit_preprocessor(feats.create_features(tx), exact=exact)
+    return fit_preprocessor(featured_once(tx), exact=exact)
 
 
 # ------------------------------------------------------------ fitted numbers
@@ -223,7 +228,7 @@ PREPROCESS_FIT_TRANSFORM_SQL = MATRIX_CTE + "\nSELECT customer_id, transaction_i
 
 def preprocess_fit_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dense model matrix of every transaction, fitted on all of them."""
-    featured = feats.create_features(transactions(spark, data_dir))
+    featured = featured_once(transactions(spark, data_dir))
     pre = fit_preprocessor(featured)
     return pre.transform(featured).select(*KEYS, FEATURES_COL)
 
@@ -277,10 +282,10 @@ class PreparedSet:
 
 def prepare(tx: DataFrame, seed: int = 42) -> PreparedSet:
     """Features, proxy labels and the preprocessed matrix of every transaction."""
-    featured = feats.create_features(tx)
+    featured = featured_once(tx)
     pre = fit_preprocessor(featured)
     seg = segments.segment_customers(tx, seed=seed)
-    rows = pre.transform(feats.create_features(tx, labels=seg.labels())).select(*KEYS, FEATURES_COL, LABEL)
+    rows = pre.transform(feats.with_labels(featured, seg.labels())).select(*KEYS, FEATURES_COL, LABEL)
     return PreparedSet(rows, pre, seg)
 
 

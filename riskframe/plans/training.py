@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import features as feats
 from riskframe.operators import registry, segments, splits, training
 from riskframe.operators.preprocess import FEATURES_COL, Preprocessor, fit_preprocessor
-from riskframe.session import build_session, partitions_for, work_dir
+from riskframe.session import build_session, partitions_for, stored, work_dir
 from riskframe.sources import run_store
 from riskframe.sources.tables import read_table
 
@@ -65,11 +65,11 @@ def customer_sides(labels: DataFrame, seed: int = 42) -> DataFrame:
 
 
 def training_data(tx: DataFrame, seed: int = 42, by_customer: bool = False) -> TrainingData:
-    """The labelled matrix is checkpointed once (cutting the features,
-    segmentation and preprocessing lineage); the hash-ordered split and folds
+    """Features are stored once, for the preprocessor and the matrix; the labelled matrix
+    is stored too (cutting the lineage), and the hash-ordered split and folds
     are then derived from the checkpoint and kept for the fits. With
     ``by_customer`` all rows of a customer share a side and a fold."""
-    featured = feats.create_features(tx)
+    featured = stored(feats.create_features(tx))
     with ThreadPoolExecutor(1) as pool:  # the preprocessor and the labels don't need each other
         fitting = pool.submit(fit_preprocessor, featured)
         labels = segments.segment_customers(tx, seed=seed).labels()
@@ -77,7 +77,7 @@ def training_data(tx: DataFrame, seed: int = 42, by_customer: bool = False) -> T
     if by_customer:
         labels = customer_sides(labels, seed)
     n = len(pre.feature_names)
-    labelled = feats.create_features(tx, labels=labels).where(F.col(LABEL).isNotNull())
+    labelled = feats.with_labels(featured, labels).where(F.col(LABEL).isNotNull())
     rows = training.with_vectors(pre.transform(labelled), n, LABEL)
     rows = rows.withColumn("_tie", F.xxhash64(*[F.col(c) for c in featured.columns])).checkpoint(eager=True)
     if by_customer:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a job session: adaptive execution re-plans joins and partition
 # counts at run time and splits skewed join partitions (one customer may hold
@@ -55,6 +55,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/riskframe/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, for a job that reads
+    it several times. A lost executor costs a read, not a new computation."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def partitions_for(spark: SparkSession, rows: int, rows_per_partition: int) -> int:
     """Partitions for an iterative job over ``rows`` rows: proportional to the
     data, so a task's rows stay bounded. Iterative algorithms (k-means, L-BFGS) run

@@ -4,19 +4,15 @@ score the valid ones with the serving model.
 The model's coefficients are read once, when the query starts. Each
 micro-batch keeps, per request id, its earliest valid row (then the smaller
 body) and emits it unless an earlier batch already emitted a row for that id
-that is at least as early. Only emitted rows of the batch's own ids received
-within ``retry_horizon`` before the batch's earliest request are consulted,
-so the check stays bounded as the sink grows (Parquet statistics skip older
-batch files); ``final_scores`` keeps the earliest row per id, so a retry
-arriving after the horizon never changes the final result. Rejected requests
-go to a quarantine sink with their reason. Both sinks are exactly-once per
+that is at least as early, however long ago. Only emitted rows in the batch's range
+of ids are consulted: ids ascend with time, so Parquet statistics skip older batch
+files, and only a batch with a very late retry reads more. Rejected requests go to a
+quarantine sink with their reason. Both sinks are exactly-once per
 batch id (see ``sinks``).
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,23 +29,21 @@ def _first_valid(df: DataFrame) -> DataFrame:
             .select("request_id", "_b.received_at", "_b.body", "_b.features"))
 
 
-RETRY_HORIZON = dt.timedelta(days=1)
-
-
-def process_requests(spark: SparkSession, batch: DataFrame, batch_id: int, model, out: str,
-                     retry_horizon: dt.timedelta = RETRY_HORIZON) -> None:
-    """One micro-batch: quarantine invalid requests, emit first valid rows."""
+def process_requests(spark: SparkSession, batch: DataFrame, batch_id: int, model, out: str) -> None:
+    """One micro-batch: quarantine invalid requests, emit first valid rows. A retry of a
+    request that was scored before, however long ago, is not written again."""
     checked = scoring.validate_requests(batch).persist()
     write_batch(checked.where(~F.col("is_valid"))
                 .select("request_id", "received_at", "client", "body", "reason"),
                 f"{out}/rejected", batch_id)
     firsts = _first_valid(checked).persist()
     candidates = firsts
-    earliest = firsts.agg(F.min("received_at")).first()[0]
-    emitted = read_batches(spark, f"{out}/scores", before=batch_id) if earliest is not None else None
+    low, high = firsts.agg(F.min("request_id"), F.max("request_id")).first()
+    emitted = read_batches(spark, f"{out}/scores", before=batch_id) if low is not None else None
     if emitted is not None:
-        recent = emitted.where(F.col("received_at") >= F.lit(earliest - retry_horizon))
-        prior = (recent.join(candidates.select("request_id"), "request_id", "left_semi")
+        # Ids ascend with time, so this range lets the scan skip old files, unless a very late retry asks for them.
+        near = emitted.where(F.col("request_id").between(low, high))
+        prior = (near.join(candidates.select("request_id"), "request_id", "left_semi")
                  .groupBy("request_id").agg(F.min(F.struct("received_at", "body")).alias("_p")))
         candidates = (candidates.join(prior, "request_id", "left")
                       .where(F.col("_p").isNull() |
