@@ -224,7 +224,11 @@ class Segmentation:
 def segment_customers(tx: DataFrame, seed: int = 42, n_starts: int = 10, k: int = 3,
                       key: str = CUSTOMER) -> Segmentation:
     """RFM, scaling, best-of-n k-means and the high-risk segment in one go."""
-    rfm_df = compute_rfm(tx, key=key)
+    return segment_rfm(compute_rfm(tx, key=key), seed, n_starts, k, key)
+
+
+def segment_rfm(rfm_df: DataFrame, seed: int = 42, n_starts: int = 10, k: int = 3, key: str = CUSTOMER) -> Segmentation:
+    """As ``segment_customers`` for customers whose RFM values are known."""
     scaled = rfm_scaled(rfm_df, key)
     centers = kmeans_best_of(scaled, k=k, seed=seed, n_starts=n_starts, key=key)
     segments = assign_clusters(scaled, centers, key)

@@ -122,3 +122,17 @@ def test_quota_properties():
             assert math.floor(exact) <= q[c] <= math.floor(exact) + 1 and q[c] <= k
 
     check()
+
+
+def test_rows_without_an_id_are_spread_and_split_evenly(spark):
+    df = spark.range(4000).select(F.lit(None).cast("long").alias("id"), (F.col("id") % 4 == 0).cast("int").alias("y"), F.col("id").alias("other"))
+    split, quotas = splits.stratified_split(df, "y", "id", tie_cols=["other"])
+    rows = split.select("y", "other", "_class_rank", "is_test").collect()
+    assert quotas == {0: 600, 1: 200} and sum(r.is_test for r in rows) == 800
+    for y, n in ((0, 3000), (1, 1000)):
+        assert sorted(r._class_rank for r in rows if r.y == y) == list(range(n))
+    again = splits.stratified_split(df.repartition(7), "y", "id", tie_cols=["other"])[0]
+    assert {r.other for r in again.collect() if r.is_test} == {r.other for r in rows if r.is_test}
+    # ranks come from many buckets of the digest, not from one that holds all rows
+    ranked = sorted(rows, key=lambda r: r._class_rank)
+    assert [r.other for r in ranked if r.y == 0] != sorted(r.other for r in rows if r.y == 0)

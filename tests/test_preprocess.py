@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from helpers import FIXTURE_A, tx_frame
 from riskframe.operators import features
 from riskframe.operators.preprocess import Preprocessor, fit_preprocessor, one_hot_lookup
@@ -91,3 +92,21 @@ def test_constant_column_with_gaps_has_scale_one(spark):
     df = spark.createDataFrame([(0.1,)] * 7 + [(None,)] * 3, "x DOUBLE")
     (fit,), _ = fit_statistics(df, ["x"], [])
     assert (fit.mean, fit.scale) == (0.1, 1.0)
+
+
+def test_categories_are_counted_not_collected_in_one_buffer(spark, monkeypatch):
+    from riskframe.operators import preprocess
+    df = spark.createDataFrame([(f"v{i % 70}", "b" if i % 2 else "a") for i in range(700)] + [(None, None)] * 3, "education STRING, gender STRING")
+    many, few = preprocess.fit_categories(df, ["education", "gender"])
+    assert (many.mode, many.filled, many.categories) == ("v0", 3, sorted(f"v{i}" for i in range(70)))
+    assert (few.mode, few.filled, few.categories) == ("a", 3, ["a", "b"])
+    monkeypatch.setattr(preprocess, "MAX_CATEGORIES", 69)
+    with pytest.raises(ValueError, match="education has 70 values"):
+        preprocess.fit_categories(df, ["education"])
+
+
+def test_scoring_takes_the_preprocessor_that_preparation_stored(spark, sf_dir, scratch):
+    from riskframe.plans import preparation, serving
+    preparation.fitted_preprocessor(preparation.transactions(spark, sf_dir)).save(spark, f"{scratch}/pre")
+    stored, fitted = (serving.batch_score_transactions(spark, sf_dir, p) for p in (f"{scratch}/pre", None))
+    assert stored.count() > 0 and stored.exceptAll(fitted).count() == 0

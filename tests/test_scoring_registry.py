@@ -99,11 +99,12 @@ def test_run_log_append_is_idempotent(spark, scratch):
 def test_requests_must_be_one_strict_json_object(spark):
     numbers = ", ".join(["1"] * 22)
     bodies = [f'{{"features": [{numbers}]}}', f' {{"features": [{numbers}], "x": {{}}}}\n', f"{{'features': [{numbers}]}}",
-              f'{{"features": [{numbers}]}} xyz', f'{{"features": [{numbers}]}}}}', f'{{"features": [{numbers}]}}, {{}}']
+              f'{{"features": [{numbers}]}} xyz', f'{{"features": [{numbers}]}}}}', f'{{"features": [{numbers}]}}, {{}}',
+              f'{{"features": [{numbers}], "client": "a", "client": "b"}}', f'{{"features": [{numbers}], "x": NaN}}']
     df = spark.createDataFrame(list(enumerate(bodies)), "i INT, body STRING")
     from riskframe.operators.scoring import validate_requests
     got = [r["reason"] for r in validate_requests(df).orderBy("i").collect()]
-    assert got == [None, None, "not_json", "not_json", "not_json", "not_json"]
+    assert got == [None, None, "not_json", "not_json", "not_json", "not_json", None, "not_json"]
 
 
 def test_registering_twice_makes_two_versions(spark, sf_dir, scratch):
