@@ -33,7 +33,7 @@ RUN_ROUNDS = (0,)
 # Symbols of more words are not joined further.
 SYMBOL_WORDS = 16
 # Words that are laid out at a time; a longer document is one batch by itself.
-BATCH_WORDS = 1 << 20
+BATCH_WORDS = 1 << 18
 # Passages by document are broadcast up to this size, and shuffled with the texts beyond it.
 BROADCAST_BYTES = 32_000_000
 _NO_ID = np.iinfo(np.int64).max
