@@ -18,6 +18,7 @@ from itertools import pairwise
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,15 +59,16 @@ def _word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*parts, np.zeros(1, np.uint64)]), np.array(bars)
 
 
-def _batches(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The texts by batches: number of the first text, word hashes, barriers."""
-    first, size = 0, 0
-    for i, text in enumerate([*texts, None]):
-        if i == len(texts) or size > 6 * BATCH_WORDS:
-            if i > first:
-                yield first, *_word_hashes(texts[first:i])
-            first, size = i, 0
-        size += len(text or "")
+def _batches(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The texts by batches: number of the first text, word hashes, barriers. Only the
+    texts of one batch are taken out of the Arrow column at a time."""
+    first, held, size = 0, [], 0
+    for i, text in enumerate(texts):
+        held.append(text.as_py())
+        size += len(held[-1] or "")
+        if size > 6 * BATCH_WORDS or i == len(texts) - 1:
+            yield first, *_word_hashes(held)
+            first, held, size = i + 1, [], 0
 
 
 def recompressed(words: np.ndarray, bars: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,9 +167,10 @@ def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
     a text of smaller id has too. Texts without such words have no row."""
     spark, size = texts.sparkSession, F.lit(window)
 
-    def symbols(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, words, bars in _batches(batch["text"].tolist()):
+            ids, marks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "mark"))
+            for first, words, bars in _batches(batch.column("text")):
                 symbol, low, high = recompressed(words, bars)
                 of = np.searchsorted(bars, np.maximum(low, bars[0]), "right") - 1
                 inside = (low > bars[of]) & (high <= bars[np.minimum(of + 1, len(bars) - 1)]) & (high - low <= window)
@@ -178,11 +181,13 @@ def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
                     mine = slice(cuts[i], cuts[i + 1])
                     rows.append((b - a - 1, xxhash.xxh3_128_digest(words[a + 1:b].tobytes()), symbol[mine].view(np.int64),
                                  (low[mine] - a - 1).astype(np.int32), (high[mine] - a - 1).astype(np.int32)))
-                yield pd.DataFrame(rows, columns=["n_words", "sequence", "symbols", "low", "high"]).assign(
-                    id=batch["id"].to_numpy()[first:first + len(rows)], mark=batch["mark"].to_numpy()[first:first + len(rows)])
+                yield pa.record_batch([*(pa.array(c, t) for c, t in zip(zip(*rows), kinds)), pa.array(ids[first:first + len(rows)]),
+                                       pa.array(marks[first:first + len(rows)])],
+                                      names=["n_words", "sequence", "symbols", "low", "high", "id", "mark"])
 
+    kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
     path = work_dir(spark, "symbols")
-    (texts.mapInPandas(symbols, "n_words long, sequence binary, symbols array<long>, low array<int>, high array<int>, id long, mark long")
+    (texts.mapInArrow(symbols, "n_words long, sequence binary, symbols array<long>, low array<int>, high array<int>, id long, mark long")
      .where(F.col("n_words") >= window).write.option("compression", "zstd").parquet(path))
     parsed = spark.read.parquet(path)
 
@@ -199,19 +204,21 @@ def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
                 .select("id", "mark", _possible("n_words", "low", "high", "shared", size).alias("runs"))
                 .where("runs is not null").dropDuplicates(["id", "mark"]))
 
-    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = [np.frombuffer(r, "<i8") for r in batch["runs"]]
-            for first, words, bars in _batches(batch["text"].tolist()):
+            runs = [np.frombuffer(r.as_py(), "<i8") for r in batch.column("runs")]
+            named = [batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "mark")]
+            for first, words, bars in _batches(batch.column("text")):
                 a, b = window_hashes(words, window)
                 begins = [np.concatenate([np.arange(x, y) for x, y in r.reshape(-1, 2)]) for r in runs[first:first + len(bars) - 1]]
                 counts = [len(x) for x in begins]
                 at = np.concatenate([x + bar + 1 for x, bar in zip(begins, bars)])
-                ids, marks = (np.repeat(batch[c].to_numpy()[first:first + len(begins)], counts) for c in ("id", "mark"))
-                yield pd.DataFrame({"a": a[at], "b": b[at], "id": ids, "mark": marks, "begin": np.concatenate(begins)})
+                ids, marks = (np.repeat(c[first:first + len(begins)], counts) for c in named)
+                yield pa.record_batch([pa.array(c) for c in (a[at], b[at], ids, marks, np.concatenate(begins))],
+                                      names=["a", "b", "id", "mark", "begin"])
 
     # Hashed again for the join below: that takes less than to keep all windows.
-    verified = _beside(texts, possible, "inner").mapInPandas(windows, "a long, b long, id long, mark long, begin long")
+    verified = _beside(texts, possible, "inner").mapInArrow(windows, "a long, b long, id long, mark long, begin long")
     first = stored(verified.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last"))
     found = verified.join(first, ["a", "b"]).where("id > first").groupBy("id", "mark").agg(F.collect_list("begin").alias("begins"))
     whole = again.select("id", "mark", F.array(F.lit(0).cast("long"), "n_words").alias("ends"))
@@ -237,17 +244,20 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
     id_ = F.coalesce(F.col(id_col).cast("long"), F.lit(int(_NO_ID)))
     runs = repeated_passages(docs.select(id_.alias("id"), mark.alias("mark"), F.col(text_col).alias("text")), window)
 
-    @F.pandas_udf("struct<n_words long, n_removed long, kept_text string>")
-    def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
-        rows = []
+    @F.arrow_udf("struct<n_words long, n_removed long, kept_text string>")
+    def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        all_, gone, left = [], [], []
         for text, packed in zip(texts, runs):
-            words = (text or "").encode().split()
+            words = (text.as_py() or "").encode().split()
             kept = words
-            if packed is not None:
-                ends = [0, *np.frombuffer(packed, "<i8").tolist(), len(words)]
+            if packed.is_valid:
+                ends = [0, *np.frombuffer(packed.as_py(), "<i8").tolist(), len(words)]
                 kept = [w for a, b in zip(ends[::2], ends[1::2]) for w in words[a:b]]
-            rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
-        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text"])
+            all_.append(len(words))
+            gone.append(len(words) - len(kept))
+            left.append(b" ".join(kept))
+        return pa.StructArray.from_arrays([pa.array(all_, pa.int64()), pa.array(gone, pa.int64()), pa.array(left, pa.binary()).cast(pa.string())],
+                                          names=["n_words", "n_removed", "kept_text"])
 
     others = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed", "kept_text")]
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in others]).alias("row"), id_.alias("id"), mark.alias("mark"), F.col(text_col).alias("text"))
