@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.storage import join_side, positioned, stored, unused_name
+from riskframe.llm.storage import join_side, positioned, stored
 
 # Binary levels within a block: no row ever nests more than 2 ** 10 leaves.
 BLOCK_LEVELS = 10
