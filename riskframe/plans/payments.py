@@ -9,7 +9,6 @@ over views named after the tables, for comparison in the test suite.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.operators import metrics, profile, splits
 from riskframe.sources.tables import read_table
