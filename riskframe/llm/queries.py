@@ -70,7 +70,8 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where secrets lie in every document."""
     docs = read_table(spark, sf_dir, "documents")
-    return _span_digests(docs.select("doc_id", secret_scan.secret_spans(F.col("text")).alias("spans")), secret_scan.KINDS[:3])
+    spans = secret_scan.secret_spans(F.col("text"), secret_scan.frequent_words(docs))
+    return _span_digests(docs.select("doc_id", spans.alias("spans")), secret_scan.KINDS[:3])
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,22 +3,28 @@
 How hard is the number of guesses an attacker needs: the value is cut into common
 words, dates, repeats, keyboard walks and single characters to try out, and dynamic
 programming finds the cut with the fewest guesses. A placeholder or an ordinary word is
-guessed soon; a random value is not.
+guessed soon; a random value is not. Which words are ordinary, the documents tell.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Collection, Iterable
 from math import log10
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ["assign", "access", "hex", "credential"]
 # Powers of ten of guesses from which a value counts as secret.
 MIN_GUESSES = 10.0
 REDACTED = "[SECRET]"
+# Words of the documents that count as known, those in most documents first.
+DICTIONARY_WORDS = 50_000
+LONGEST_WORD = 24
+# Rank of a word that only the text itself uses repeatedly.
+LOCAL_RANK = 1000
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
@@ -46,25 +52,41 @@ _DATE = re.compile(r"(?:19|20)\d\d(?:([-/._]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\
 _DATE_GUESSES = log10(366 * 120)
 
 
-def guess_cost(value: str, words: dict[str, int]) -> float:
+def frequent_words(docs: DataFrame, text_col: str = "text", words: int = DICTIONARY_WORDS) -> list[str]:
+    """The words found in most documents, in that order, from two documents on. What
+    stands in a credential's place is left out, or copies of a document would make its
+    credentials known. Null texts have no words."""
+    outside = F.lower(F.regexp_replace(text_col, f"(?i){_CONTEXT.pattern}", " "))
+    found = F.array_distinct(F.regexp_extract_all(outside, F.lit(rf"\p{{L}}{{3,{LONGEST_WORD}}}"), F.lit(0)))
+    counts = docs.select(F.explode(found).alias("word")).groupBy("word").count().where("count > 1")
+    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(words).collect()]
+
+
+def ranked(words: Iterable[str] = ()) -> dict[str, int]:
+    """Ranks from 1 of the common password words and, behind them, of ``words``."""
+    return {w: i for i, w in enumerate(dict.fromkeys([*COMMON_WORDS, *words]), 1)}
+
+
+def guess_cost(value: str, words: dict[str, int], local: Collection[str] = ()) -> float:
     """Power of ten of the guesses for the cheapest cut of ``value``. ``words`` ranks
-    known words from 1. Each piece also costs a factor of two for where it ends."""
+    known words from 1; ``local`` ones count as LOCAL_RANK. Each piece also costs a
+    factor of two for where it ends."""
     low, n = value.lower(), len(value)
     cost = [0.0] + [float("inf")] * n
 
     def offer(start: int, end: int, guesses: float) -> None:
         cost[end] = min(cost[end], cost[start] + guesses + log10(2))
 
-    longest = max(map(len, words), default=0)
     walk_end = repeat_end = 0
     for i in range(n):
         c = value[i]
         alphabet = 10 if c.isdigit() else 26 if c.isalpha() else 33
         cost[i + 1] = min(cost[i + 1], cost[i] + log10(alphabet))
-        for end in range(i + 3, min(n, i + longest) + 1):
-            if low[i:end] in words:
-                shifted = value[i:end] not in (low[i:end], low[i:end].capitalize())
-                offer(i, end, log10(words[low[i:end]]) + (end - i) * log10(2) * shifted)
+        for end in range(i + 3, min(n, i + LONGEST_WORD) + 1):
+            word = low[i:end]
+            if rank := words.get(word) or (word in local and LOCAL_RANK):
+                shifted = value[i:end] not in (word, word.capitalize())
+                offer(i, end, log10(rank) + (end - i) * log10(2) * shifted)
         if date := _DATE.match(value, i):
             offer(i, date.end(), _DATE_GUESSES)
         # A run is followed once; from inside it, only the way to its end is of use.
@@ -83,11 +105,13 @@ def guess_cost(value: str, words: dict[str, int]) -> float:
     return cost[n]
 
 
-def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tuple[str, int, int]]:
+def find_secrets(text: str | None, known: dict[str, int] | None = None,
+                 min_guesses: float = MIN_GUESSES) -> list[tuple[str, int, int]]:
     """(kind, start, end) of all secrets in a whole text, by start and then kind as in
     KINDS. ``credential`` spans are whole values found by guess cost, unless a
-    fixed pattern already covers all of one. Words that the text uses repeatedly outside
-    such values count as known."""
+    fixed pattern already covers all of one. ``known`` words are guessed by their rank
+    (the common ones if None), and so are words that the text uses repeatedly outside
+    such values."""
     if not text:
         return []
     low, spans = text.lower(), []
@@ -97,28 +121,28 @@ def find_secrets(text: str | None, min_guesses: float = MIN_GUESSES) -> list[tup
         spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if any(w in low for w in _CONTEXT_WORDS):
-        words, fixed = None, spans[:]
+        local, fixed = None, spans[:]
+        known = known or ranked()
         values = [m.span(1 if m[1] else 2) for m in _CONTEXT.finditer(text)]
         for start, end in values:
             end = start + len(text[start:end].rstrip(".!?)]}"))
             if end - start < 6 or any(s <= start and end <= e for _, s, e in fixed):
                 continue
-            if words is None:
-                words = _known_words(text, values)
-            if guess_cost(text[start:end], words) >= min_guesses:
+            if local is None:
+                local = _repeated_words(text, values)
+            if guess_cost(text[start:end], known, local) >= min_guesses:
                 spans.append(("credential", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
-def _known_words(text: str, values: list[tuple[int, int]]) -> dict[str, int]:
-    """Ranks of the common words and, behind them, of words that a text uses repeatedly
-    outside ``values``. Inside, a repeated credential would make itself known."""
-    seen: dict[str, int] = {}
+def _repeated_words(text: str, values: list[tuple[int, int]]) -> set[str]:
+    """Words that a text uses repeatedly outside ``values``. Inside, a repeated credential
+    would make itself known."""
+    once, twice = set(), set()
     for start, end in zip([0, *(e for _, e in values)], [*(s for s, _ in values), len(text)]):
-        for word in re.findall(r"[^\W\d_]{3,24}", text[start:end].lower()):
-            seen[word] = seen.get(word, 0) + 1
-    known = {w: i for i, w in enumerate(COMMON_WORDS, 1)}
-    return {w: 1000 for w, n in seen.items() if n > 1} | known
+        for word in re.findall(rf"[^\W\d_]{{3,{LONGEST_WORD}}}", text[start:end].lower()):
+            (twice if word in once else once).add(word)
+    return twice
 
 
 def redact(text: str | None, spans: list[tuple[str, int, int]], mark: str = REDACTED) -> str | None:
@@ -133,20 +157,25 @@ def redact(text: str | None, spans: list[tuple[str, int, int]], mark: str = REDA
     return "".join(parts) + text[at:]
 
 
-def secrets(text: Column) -> Column:
+def secrets(text: Column, words: Iterable[str] = ()) -> Column:
     """Struct of ``spans`` (array of kind, start, end in characters) and ``redacted`` for
-    whole texts. Null texts have no spans and stay null."""
+    whole texts. ``words`` are ordinary ones, as ``frequent_words`` finds them. Null and
+    empty texts have no spans and stay as they are; equal texts get equal results."""
+    known = ranked(words)
+
     @F.pandas_udf("struct<spans array<struct<kind string, start int, end int>>, redacted string>")
     def scanned(texts: pd.Series) -> pd.DataFrame:
-        found = [find_secrets(t) for t in texts]
+        found = [find_secrets(t, known) for t in texts]
         return pd.DataFrame({"spans": [[dict(kind=k, start=s, end=e) for k, s, e in f] for f in found],
                              "redacted": [redact(t, f) for t, f in zip(texts, found)]})
     return scanned(text)
 
 
-def secret_spans(text: Column) -> Column:
+def secret_spans(text: Column, words: Iterable[str] = ()) -> Column:
     """The ``spans`` of ``secrets`` alone."""
+    known = ranked(words)
+
     @F.pandas_udf("array<struct<kind string, start int, end int>>")
     def scanned(texts: pd.Series) -> pd.Series:
-        return pd.Series([[dict(kind=k, start=s, end=e) for k, s, e in find_secrets(t)] for t in texts])
+        return pd.Series([[dict(kind=k, start=s, end=e) for k, s, e in find_secrets(t, known)] for t in texts])
     return scanned(text)

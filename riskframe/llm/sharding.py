@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.llm.storage import positioned, unused_name
+from riskframe.llm.storage import positioned, running_starts, stored, unused_name
 
 CELL_BITS = 4
 
@@ -43,23 +43,36 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _number(docs: DataFrame, name: str) -> Column:
-    """A column as a number in its own order; strings by their first six bytes."""
-    if isinstance(docs.schema[name].dataType, T.StringType):
-        start = F.rpad(F.hex(F.substring(F.encode(F.coalesce(name, F.lit("")), "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(start, 16, 10).cast("double")
-    return F.col(name).cast("double")
+def _text_cuts(docs: DataFrame, name: str, cells: int) -> list[str]:
+    """The values that end each of so many equal parts of a text column's rows in the
+    order of the whole values. Rows are grouped by value and the values are ranked over
+    many tasks; the cuts alone reach the driver."""
+    counts = docs.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranged = stored(counts.repartitionByRange("value").withColumn("part", F.spark_partition_id()))
+    total = ranged.agg(F.sum("n")).first()[0]
+    if not total:
+        return []
+    starts = running_starts(ranged.groupBy("part").agg(F.sum("n").alias("rows")), "part", "rows", "start")
+    placed = (ranged.join(F.broadcast(starts), "part")
+              .withColumn("end", F.col("start") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))))
+    last_part = F.least(F.floor(F.col("end") * cells / total), F.lit(cells - 1))
+    return [r["value"] for r in placed.where(last_part * total > (F.col("end") - F.col("n")) * cells).select("value").collect()]
 
 
 def curve_index(docs: DataFrame, dimensions: list[str], bits: int = CELL_BITS) -> Column:
     """Hilbert index of each row's cell. The cuts of every dimension are quantiles over
-    all rows; nulls lie in the lowest cell."""
+    all rows, of whole values for text; nulls lie in the lowest cell."""
+    texts = {d for d in dimensions if isinstance(docs.schema[d].dataType, T.StringType)}
     parts = [i / 2 ** bits for i in range(1, 2 ** bits)]
-    cuts = docs.agg(*[F.percentile_approx(_number(docs, d), parts).alias(f"c{i}") for i, d in enumerate(dimensions)]).first()
-
-    def cell(i: int, name: str) -> Column:
-        value = F.coalesce(_number(docs, name), F.lit(float("-inf")))
-        distinct = sorted(set(cuts[i] or [0.0]))
+    numbers = docs.agg(F.lit(None), *[F.percentile_approx(F.col(d).cast("double"), parts).alias(d)
+                                      for d in dimensions if d not in texts]).first()
+
+    def cell(name: str) -> Column:
+        value = F.col(name) if name in texts else F.col(name).cast("double")
+        distinct = sorted(set((_text_cuts(docs, name, 2 ** bits) if name in texts else numbers[name]) or []),
+                          key=lambda cut: cut.encode() if name in texts else cut)
+        if not distinct:
+            return F.lit(0)
         above = F.size(F.filter(F.lit(distinct), lambda cut: cut < value))
         # A column of few values is spread over all cells, so that the curve's large turns tell them apart.
         return F.floor(above * (2 ** bits / (len(distinct) + 1))).cast("int")
@@ -67,7 +80,7 @@ def curve_index(docs: DataFrame, dimensions: list[str], bits: int = CELL_BITS) -
     @F.pandas_udf("long")
     def index(cells: pd.Series) -> pd.Series:
         return pd.Series(hilbert_index(np.stack(cells), bits) if len(cells) else [], dtype="int64")
-    return index(F.array(*[cell(i, d) for i, d in enumerate(dimensions)]))
+    return index(F.array(*[cell(d) for d in dimensions]))
 
 
 def shard_along_curve(docs: DataFrame, dimensions: list[str], shards: int, order: list[str],

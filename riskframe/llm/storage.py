@@ -34,9 +34,12 @@ def bounded_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     """About ``rows`` rows of ``df``, those with the smallest hashes of ``key``: the
     same rows on every run and for every partitioning. Rows that share a key share
     its hash, so callers that collect the sample also put ``limit(rows)`` on it.
-    Only the key's columns are read to find the cut."""
+    Only the key's columns are read to find the cut, and only hashes in the share of all
+    hashes that holds it are sorted, so the sort is as small as the sample at any size."""
     digest = F.xxhash64(key)
-    cut = df.select(digest.alias("h")).orderBy("h").limit(rows).agg(F.max("h")).first()[0]
+    share = min(1.0, (1.1 * rows + 1000) / max(df.count(), 1))
+    near = F.lit(min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63)))
+    cut = df.select(digest.alias("h")).where(F.col("h") <= near).orderBy("h").limit(rows).agg(F.max("h")).first()[0]
     return df.where(digest <= F.lit(cut)) if cut is not None else df.limit(0)
 
 

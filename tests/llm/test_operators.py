@@ -14,7 +14,7 @@ from riskframe.llm.components import connected_components
 from riskframe.llm.decontamination import leaked_items
 from riskframe.llm.language import fit_languages, language_of
 from riskframe.llm.packing import pack_documents
-from riskframe.llm.sharding import hilbert_index, shard_along_curve
+from riskframe.llm.sharding import hilbert_index, shard_along_curve, write_shards
 from riskframe.llm.wavelet import read_token_shards, write_token_shards
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -89,6 +89,19 @@ def test_curve_visits_neighbours_and_shards_are_even(spark, docs):
     assert all(sorted(g["slot"]) == list(range(len(g))) for _, g in got.groupby("shard"))
 
 
+def test_filter_on_long_sources_skips_files(spark, scratch):
+    source = "https://archive.example.org/pages/"
+    rows = [(i, f"{source}{i * 7 % 16:02}", i * 31 % 997) for i in range(4000)] + [(-1, None, None), (-2, "", 5)]
+    pages = spark.createDataFrame(rows, "doc_id long, source string, size int")
+    write_shards(shard_along_curve(pages, ["source", "size"], 16, ["doc_id"]), f"{scratch}/shards")
+    back = spark.read.parquet(f"{scratch}/shards")
+    assert back.count() == len(rows)
+    files = back.groupBy("shard").agg(F.min("source").alias("low"), F.max("source").alias("high"),
+                                      F.min("size").alias("least"), F.max("size").alias("most"))
+    assert files.where(F.lit(f"{source}05").between(F.col("low"), F.col("high"))).count() <= 6
+    assert files.where("500 between least and most").count() <= 6
+
+
 def test_reworded_benchmark_question_is_a_leak(spark):
     item = "A train leaves Boston with 40 passengers and travels 90 miles before it stops to pick up 12 more people near Albany"
     new = item.replace("Boston", "Madrid").replace("40", "55").replace("miles", "km").replace("Albany", "Toledo")
@@ -205,6 +218,32 @@ def test_repeated_credentials_do_not_become_known_words():
     assert secret_scan.find_secrets("the riverkeepers met other riverkeepers, passphrase: riverkeepers") == []
 
 
+def test_ordinary_words_are_no_secrets(spark):
+    # made-up credentials; copies of a document don't make its passphrase an ordinary word
+    leak = "the passphrase: kqzjwhfmxptrnvbd"
+    docs = spark.createDataFrame([("it was generated with patience",), ("patience, they generated it",), (leak,), (leak,), (None,), ("",)], "text string")
+    words = secret_scan.frequent_words(docs)
+    assert {"patience", "generated"} <= set(words) and "kqzjwhfmxptrnvbd" not in words
+    texts = ["The access token is generated by the server", "The secret is patience", leak, None]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, text string").select(
+        "i", secret_scan.secrets(F.col("text"), words).alias("x")).orderBy("i").collect()
+    assert [r.x.redacted for r in found] == [*texts[:2], "the passphrase: [SECRET]", None]
+
+
+def test_fixed_secret_patterns_match_their_definition():
+    # made-up credentials
+    rng = np.random.default_rng(3)
+    pieces = ["password", "Token", "api_key", "apikey", "SECRET", '"', "'", " ", "=", ":", "abc", "x9/+", "AKIA", "Q7" * 9, "0af3" * 6, "é", "\n", "_", "\u212a"]
+    plain = {"assign": r"""(?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY])["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+             "access": "(AKIA[A-Z0-9]+)", "hex": "([0-9a-f]+)"}
+    least = {"assign": 6, "access": 20, "hex": 24}
+    for _ in range(3000):
+        text = "".join(rng.choice(pieces, rng.integers(1, 14)))
+        want = sorted((m.start(), list(plain).index(k), m.end()) for k, p in plain.items() for m in re.finditer(p, text) if len(m[1]) >= least[k])
+        got = [(s, list(plain).index(k), e) for k, s, e in secret_scan.find_secrets(text) if k in plain]
+        assert got == want, text
+
+
 def test_personal_data_patterns_and_likely_numbers(spark):
     # made-up people
     text = "a.b@c.example.org, 10.0.0.256, 10.0.0.25, 4111 1111 1111 1111, +1 (202) 555-0143"
