@@ -13,7 +13,7 @@ from riskframe.llm.decontamination import leaked_items
 from riskframe.llm.language import fit_languages, language_of
 from riskframe.llm.packing import pack_documents
 from riskframe.llm.queries import byte_bpe, held_out
-from riskframe.llm.secret_scan import secrets
+from riskframe.llm.secret_scan import frequent_words, secrets
 from riskframe.llm.simhash import one_per_group
 from riskframe.llm.storage import join_side, unused_name
 from riskframe.session import work_dir
@@ -28,13 +28,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group stays."""
+    """One document of each near-duplicate group stays. Null texts and those without a word
+    are one group."""
     return one_per_group(docs, shingle_words=4, max_bits=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that repeat a passage of the benchmark go. They are known by a hash of
-    their text, so rows without id are told apart."""
+    their text, so rows without id are told apart. Null and empty texts stay."""
     key = unused_name(docs, "_text_hash")
     keyed = docs.withColumn(key, F.xxhash64("text"))
     leaked = leaked_items(keyed, read_table(spark, sf_dir, "benchmark"), id_col=key).select(key).distinct()
@@ -42,15 +43,17 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents stay, with secrets in their texts replaced by a mark."""
-    out = docs.withColumn("text", secrets(F.col("text"))["redacted"])
+    """All documents stay, with secrets in their texts replaced by a mark. Null and empty
+    texts stay as they are."""
+    out = docs.withColumn("text", secrets(F.col("text"), frequent_words(docs))["redacted"])
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return out
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, placed in training sequences of 2,048 tokens."""
+    """Token ids of every document, placed in training sequences of 2,048 tokens. A null
+    or empty text has its end token alone."""
     return pack_documents(docs, byte_bpe(), window=2048, end_id=1)
 
 
