@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.storage import stored
+
 KINDS = ["assign", "access", "hex", "credential"]
 # Powers of ten of guesses from which a value counts as secret.
 MIN_GUESSES = 10.0
@@ -53,13 +55,25 @@ _DATE_GUESSES = log10(366 * 120)
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", words: int = DICTIONARY_WORDS) -> list[str]:
-    """The words found in most documents, in that order, from two documents on. What
-    stands in a credential's place is left out, or copies of a document would make its
-    credentials known. Null texts have no words."""
+    """At most so many words, those found in most documents first, from two documents on.
+    What stands in a credential's place is left out, or copies of a document would make
+    its credentials known. Null texts have no words.
+
+    Words are taken by levels of about as many documents (within a tenth), and a level
+    that no longer fits is left out whole, so only chosen words reach the driver.
+    """
     outside = F.lower(F.regexp_replace(text_col, f"(?i){_CONTEXT.pattern}", " "))
     found = F.array_distinct(F.regexp_extract_all(outside, F.lit(rf"\p{{L}}{{3,{LONGEST_WORD}}}"), F.lit(0)))
-    counts = docs.select(F.explode(found).alias("word")).groupBy("word").count().where("count > 1")
-    return [r["word"] for r in counts.orderBy(F.desc("count"), "word").limit(words).collect()]
+    counts = stored(docs.select(F.explode(found).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+                    .where("n > 1").withColumn("level", F.floor(8 * F.log2("n"))))
+    least, total = None, 0
+    for level, size in sorted(counts.groupBy("level").count().collect(), reverse=True):
+        total += size
+        if total > words:
+            break
+        least = level
+    chosen = counts.where(F.col("level") >= least).collect() if least is not None else []
+    return [r["word"] for r in sorted(chosen, key=lambda r: (-r["n"], r["word"]))]
 
 
 def ranked(words: Iterable[str] = ()) -> dict[str, int]:
