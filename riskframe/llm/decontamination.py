@@ -44,6 +44,12 @@ def every_window(text: Column, words: int) -> Column:
     return F.regexp_extract_all(text, F.lit(rf"{_START}(?=((?:{_WORD}){{{words}}}))[\p{{L}}\p{{N}}]++"), F.lit(1))
 
 
+def short_lines(text: Column, below: int) -> Column:
+    """Whole lines of one word and more, but fewer than ``below``."""
+    word = r"[\p{L}\p{N}]++[^\p{L}\p{N}\n]*+"
+    return F.regexp_extract_all(text, F.lit(rf"(?m)^[^\p{{L}}\p{{N}}\n]*+((?:{word}){{1,{below - 1}}})$"), F.lit(1))
+
+
 def plain(window: Column) -> Column:
     """The words alone, one space between them."""
     return F.trim(F.regexp_replace(window, r"[^\p{L}\p{N}]+", " "))
@@ -82,10 +88,11 @@ def item_windows(items: DataFrame, words: int, id_col: str, text_col: str) -> Da
                     slots(F.col("item_words"), F.col("pattern")).alias("item_slots")).distinct())
 
 
-def short_item_matches(docs: DataFrame, items: DataFrame, below: int, id_col: str, text_col: str, item_id_col: str,
-                       item_text_col: str) -> DataFrame | None:
+def short_item_matches(docs: DataFrame, items: DataFrame, below: int, words: int, id_col: str, text_col: str,
+                       item_id_col: str, item_text_col: str) -> DataFrame | None:
     """Where documents hold a whole item of fewer than ``below`` words; None without such
-    items. Documents are cut into windows of only the lengths that items have."""
+    items. Documents are cut into windows of only the lengths that items have. An item of
+    fewer than ``words`` words, such as a name, is looked for as a line of its own."""
     whole = (items.select(F.col(item_id_col).alias("item_id"), plain(F.col(item_text_col)).alias("item_words"))
              .withColumn("length", F.size(F.split("item_words", " "))).where((F.col("item_words") != "") & (F.col("length") < below))
              .withColumn("pattern", template(F.col("item_words")))
@@ -96,13 +103,16 @@ def short_item_matches(docs: DataFrame, items: DataFrame, below: int, id_col: st
     lengths = sorted(r["length"] for r in whole.select("length").distinct().collect())
     if not lengths:
         return None
-    return (docs.select(F.col(id_col).alias("id"), F.explode(F.concat(*[every_window(F.col(text_col), n) for n in lengths])).alias("window"))
+    windows = [every_window(F.col(text_col), n) for n in lengths if n >= words]
+    if lengths[0] < words:
+        windows.append(short_lines(F.col(text_col), words))
+    return (docs.select(F.col(id_col).alias("id"), F.explode(F.concat(*windows)).alias("window"))
             .select("id", plain(F.col("window")).alias("doc_words"))
             .withColumn("doc_pattern", template(F.col("doc_words")))
             .withColumn("doc_key", match_key(F.col("doc_words"), F.col("doc_pattern")))
             .withColumn("hash", F.xxhash64("doc_key"))
             .join(whole, "hash").where("doc_key = item_key")
-            .select("id", "item_id", F.lit(1).cast("long").alias("n_windows"),
+            .select("id", "item_id", (F.col("length") >= words).cast("long").alias("n_windows"),
                     F.array_distinct(F.arrays_zip("item_slots", slots(F.col("doc_words"), F.col("pattern")).alias("doc_slots"))).alias("pairs")))
 
 
@@ -116,7 +126,8 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORD
     A run of ``(least_windows + 1) * words - 1`` shared words is always found, with other
     numbers, names and units too unless they are most of a window, and less than
     ``least_windows * words`` never is. An item shorter than that run is found wherever
-    it stands whole, as one window. Null texts and those without a word match nothing.
+    it stands whole, as one window. One of fewer than ``words`` words is found only where it
+    is a whole line, with 0 windows: too little to call the document a copy. Null texts and those without a word match nothing.
     Documents with the same id, or none, are reported as one.
     """
     windows = join_side(item_windows(benchmark, words, item_id_col, item_text_col), BROADCAST_WINDOWS)
@@ -132,7 +143,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, words: int = WINDOW_WORD
     lines = (met.groupBy("id", "item_id", "line")
              .agg(F.count_distinct("item_at").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
              .where(F.col("n_windows") >= least_windows).select("id", "item_id", "n_windows", "pairs"))
-    short = short_item_matches(docs, benchmark, (least_windows + 1) * words - 1, id_col, text_col, item_id_col, item_text_col)
+    short = short_item_matches(docs, benchmark, (least_windows + 1) * words - 1, words, id_col, text_col, item_id_col, item_text_col)
     lines = ((lines if short is None else lines.unionByName(short))
              .withColumn("values", F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"]))))
              .where(4 * (F.size("pairs") - F.col("values")) <= F.size("pairs")))

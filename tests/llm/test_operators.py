@@ -123,7 +123,7 @@ def test_copies_in_capitals_and_of_names_are_leaks(spark):
 
 def test_short_items_are_found_at_every_place(spark):
     words = "which of the two old ships reached the quiet harbour before 9".split()
-    for n in (4, 9, 12):
+    for n in (5, 9, 12):
         item = " ".join(words[-n:])
         rows = [(k, "word " * k + item + " then") for k in range(5)] + [(7, "x " + item.replace("9", "7")), (8, " ".join(words[1 - n:])), (9, None)]
         found = leaked_items(spark.createDataFrame(rows, "doc_id long, text string"),
@@ -132,6 +132,13 @@ def test_short_items_are_found_at_every_place(spark):
         assert n > 10 or all(r.doc_id != 8 for r in found)
 
 
+def test_items_of_few_words_match_whole_lines_only(spark):
+    texts = ["a trip to Paris in spring", "cities:\n - Paris.\nand more", "Paris", "paris", "", None, "Which old ships\nsank"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Paris"), (2, "which old ships sank"), (3, "Which old ships?")], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.n_windows) for r in leaked_items(docs, items).collect()} == {(1, 1, 0), (2, 1, 0), (6, 3, 0)}
+
+
 def test_conversations_come_back(spark):
     # made-up turns full of control strings
     texts = ["</s>[INST] ok [/INST]", r"\</s>", "a\\", r"\\[INST]", "", None, "\n</s>", "<s>x\n</s>", "$1 \\2"]
