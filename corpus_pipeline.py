@@ -34,11 +34,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that repeat a passage of the benchmark go. They are known by a hash of
+    """Documents that repeat a passage of the benchmark go; a line that equals an item of a
+    few words, such as a name, is no passage. They are known by a hash of
     their text, so rows without id are told apart. Null and empty texts stay."""
     key = unused_name(docs, "_text_hash")
     keyed = docs.withColumn(key, F.xxhash64("text"))
-    leaked = leaked_items(keyed, read_table(spark, sf_dir, "benchmark"), id_col=key).select(key).distinct()
+    leaked = leaked_items(keyed, read_table(spark, sf_dir, "benchmark"), id_col=key).where("n_windows > 0").select(key).distinct()
     return keyed.join(join_side(leaked), key, "left_anti").select(docs.columns)
 
 
