@@ -23,6 +23,8 @@ from riskframe.llm.tokens import text_encoder
 WINDOW_TOKENS = 2048
 # Tokens of remainders that a task holds while it packs them together.
 BUFFER_TOKENS = 1 << 22
+# Pieces that leave a task at once. Each batch is copied several times on its way to Spark.
+BATCH_PIECES = 512
 
 
 class OpenSequences:
@@ -92,12 +94,14 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS,
         encoder, next_id = text_encoder(tokenizer), TaskContext.get().partitionId() << 33
         end, id_type, rest, held = np.array([end_id], "<u4"), pa.int64(), [], 0
 
-        def rows(pieces: list[tuple], sequences: list[int], offsets: list[int]) -> pa.RecordBatch:
-            keys, starts, ids, totals = zip(*pieces)
-            return pa.record_batch([pa.array(keys, id_type), pa.array(starts, pa.int64()),
-                                    pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                                    pa.array(totals, pa.int64()), pa.array(sequences, pa.int64()),
-                                    pa.array(offsets, pa.int64())], names=schema.names)
+        def rows(pieces: list[tuple], sequences: list[int], offsets: list[int]) -> Iterator[pa.RecordBatch]:
+            for i in range(0, len(pieces), BATCH_PIECES):
+                part = slice(i, i + BATCH_PIECES)
+                keys, starts, ids, totals = zip(*pieces[part])
+                yield pa.record_batch([pa.array(keys, id_type), pa.array(starts, pa.int64()),
+                                       pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
+                                       pa.array(totals, pa.int64()), pa.array(sequences[part], pa.int64()),
+                                       pa.array(offsets[part], pa.int64())], names=schema.names)
 
         for batch in batches:
             id_type, full = batch.column(0).type, []
@@ -108,18 +112,18 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS,
                 if cut < len(ids):
                     rest.append((key, cut, ids[cut:].tobytes(), len(ids)))
                     held += len(ids) - cut
-                if len(full) * window >= buffer_tokens:
-                    yield rows(full, list(range(next_id, next_id + len(full))), [0] * len(full))
+                if len(full) >= BATCH_PIECES:
+                    yield from rows(full, list(range(next_id, next_id + len(full))), [0] * len(full))
                     next_id, full = next_id + len(full), []
                 if held >= buffer_tokens:
                     sequences, offsets, used = best_fit([len(p[2]) // 4 for p in rest], window)
-                    yield rows(rest, [next_id + s for s in sequences], offsets)
+                    yield from rows(rest, [next_id + s for s in sequences], offsets)
                     next_id, rest, held = next_id + used, [], 0
             if full:
-                yield rows(full, list(range(next_id, next_id + len(full))), [0] * len(full))
+                yield from rows(full, list(range(next_id, next_id + len(full))), [0] * len(full))
                 next_id += len(full)
         if rest:
             sequences, offsets, _ = best_fit([len(p[2]) // 4 for p in rest], window)
-            yield rows(rest, [next_id + s for s in sequences], offsets)
+            yield from rows(rest, [next_id + s for s in sequences], offsets)
 
     return docs.select(id_col, text_col).mapInArrow(pack, schema)

@@ -3,13 +3,15 @@
 import os
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.llm import chat, personal_data, quality, secret_scan, simhash
+from riskframe.llm import chat, packing, personal_data, quality, secret_scan, simhash
 from riskframe.llm.components import connected_components
 from riskframe.llm.decontamination import leaked_items
 from riskframe.llm.language import fit_languages, language_of
@@ -80,6 +82,17 @@ def test_packing_and_shards_return_every_id(spark, docs, scratch):
     assert pack_documents(docs.limit(0), BPE).count() == 0
 
 
+def test_packed_pieces_leave_a_task_in_small_batches(spark, monkeypatch):
+    tasks = []
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda self, task, schema: tasks.append(task))
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    pack_documents(docs, BPE)
+    texts = ["one two"] * 2999 + ["three " * 2048 * 600]
+    sizes = [b.num_rows for b in tasks[0](iter([pa.record_batch({"doc_id": list(range(3000)), "text": texts})]))]
+    assert sum(sizes) >= 3599 and max(sizes) <= packing.BATCH_PIECES
+
+
 def test_curve_visits_neighbours_and_shards_are_even(spark, docs):
     cells = np.stack(np.meshgrid(*[range(8)] * 3), -1).reshape(-1, 3)
     order = hilbert_index(cells, 3)
