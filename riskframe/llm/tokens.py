@@ -66,7 +66,8 @@ class TextEncoder:
         return np.frombuffer(self._other(first) + b"".join(map(self._words.__getitem__, words)), "<u4")
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        [encoded] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)  # without character offsets
+        return np.array(encoded.ids, "<u4").tobytes()
 
     def _other(self, text: str) -> bytes:
         if (ids := self._others.get(text)) is None:
