@@ -78,9 +78,10 @@ def monotone_runs(counts: list[tuple[int, int]], all_low: int, all_high: int) ->
 
 def fit_bins(rows: DataFrame, label: str) -> list[Bin]:
     """Bins of every input over featured rows with a 0/1 ``label``, without points."""
+    rows = input_bins.inputs(rows.where(F.col(label).isin(0, 1)), [(F.col(label) == 1).alias("_high")])
     edges = input_bins.tenths(rows)
-    found = (input_bins.binned(rows, edges, [F.col(label).alias("_y")]).groupBy("column_name", "bin")
-             .agg(F.count_if(F.col("_y") == 0).alias("low"), F.count_if(F.col("_y") == 1).alias("high"))
+    found = (input_bins.bin_counts(rows, edges, "_high")
+             .select("column_name", "bin", (F.col("row_count") - F.col("flagged")).alias("low"), F.col("flagged").alias("high"))
              .limit(MAX_CATEGORIES + 1).collect())
     if len(found) > MAX_CATEGORIES:
         raise ValueError(f"the inputs have more than {MAX_CATEGORIES} bins: a text column is no category")

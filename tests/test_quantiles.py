@@ -66,3 +66,13 @@ def test_several_columns_through_the_large_path(spark, monkeypatch):
     assert all(math.isclose(x, y) for x, y in zip(q["a"], np.quantile(a, [0.0, 0.3, 1.0])))
     assert all(math.isclose(x, y) for x, y in zip(q["b"], np.quantile(b, [0.0, 0.3, 1.0])))
     assert q["c"] == [None, None, None]
+
+
+def test_one_sketch_serves_all_ranks_of_a_column(spark, monkeypatch):
+    sketches = []
+    sketch = F.percentile_approx
+    monkeypatch.setattr(F, "percentile_approx", lambda *a: sketches.append(a) or sketch(*a))
+    df = spark.range(5000).select(F.col("id").cast("double").alias("x"))
+    ranks = list(range(0, 5000, 500))
+    got = order_statistics(df, {"x": F.col("x")}, {"x": ranks}, {"x": 5000}, limit=600, accuracy=1000)
+    assert got == {("x", r): float(r) for r in ranks} and len(sketches) == 1
