@@ -40,10 +40,11 @@ def features_as_of(tx: DataFrame, key: str = CUSTOMER, amount: str = AMOUNT, ts:
              .agg(F.min(F.struct(ts, amount))[amount].alias("_first")))
     away = F.col(amount) - F.col("_first")
     parts = ["_sum", "_n", "_away", "_squares"]
-    moments = (rows.where(F.col(key).isNotNull()).select(key, ts, amount).join(splittable(first, key), key, "left")
-               .groupBy(key, ts).agg(F.coalesce(F.sum(amount), F.lit(0.0)).alias("_sum"), F.count(amount).alias("_n"),
-                                     F.coalesce(F.sum(away), F.lit(0.0)).alias("_away"), F.coalesce(F.sum(away * away), F.lit(0.0)).alias("_squares"))
-               .withColumn("_block", F.date_trunc(BLOCK, ts)))
+    # Dealt by block after the join: grouped as the join leaves them, all rows of a customer would stay in one task.
+    moments = (rows.where(F.col(key).isNotNull()).select(key, ts, amount, F.date_trunc(BLOCK, ts).alias("_block"))
+               .join(splittable(first, key), key, "left").repartition(key, "_block")
+               .groupBy(key, "_block", ts).agg(F.coalesce(F.sum(amount), F.lit(0.0)).alias("_sum"), F.count(amount).alias("_n"),
+                                     F.coalesce(F.sum(away), F.lit(0.0)).alias("_away"), F.coalesce(F.sum(away * away), F.lit(0.0)).alias("_squares")))
     blocks = moments.groupBy(key, "_block").agg(*[F.sum(p).alias(p) for p in parts])
     before = blocks.select(key, "_block", *[F.coalesce(F.sum(p).over(_earlier([key], "_block")), F.lit(0)).alias(f"{p}_before") for p in parts])
     total, n, away, squares = (F.sum(p).over(_so_far([key, "_block"], [ts])) + F.col(f"{p}_before") for p in parts)
