@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -168,6 +169,7 @@ def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
     spark, size = texts.sparkSession, F.lit(window)
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId() << 33  # tells texts apart in fewer bytes than id and mark
         for batch in batches:
             ids, marks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "mark"))
             for first, words, bars in _batches(batch.column("text")):
@@ -182,12 +184,13 @@ def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
                     rows.append((b - a - 1, xxhash.xxh3_128_digest(words[a + 1:b].tobytes()), symbol[mine].view(np.int64),
                                  (low[mine] - a - 1).astype(np.int32), (high[mine] - a - 1).astype(np.int32)))
                 yield pa.record_batch([*(pa.array(c, t) for c, t in zip(zip(*rows), kinds)), pa.array(ids[first:first + len(rows)]),
-                                       pa.array(marks[first:first + len(rows)])],
-                                      names=["n_words", "sequence", "symbols", "low", "high", "id", "mark"])
+                                       pa.array(marks[first:first + len(rows)]), pa.array(np.arange(row, row + len(rows)))],
+                                      names=["n_words", "sequence", "symbols", "low", "high", "id", "mark", "row"])
+                row += len(rows)
 
     kinds = [pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32())]
     path = work_dir(spark, "symbols")
-    (texts.mapInArrow(symbols, "n_words long, sequence binary, symbols array<long>, low array<int>, high array<int>, id long, mark long")
+    (texts.mapInArrow(symbols, "n_words long, sequence binary, symbols array<long>, low array<int>, high array<int>, id long, mark long, row long")
      .where(F.col("n_words") >= window).write.option("compression", "zstd").parquet(path))
     parsed = spark.read.parquet(path)
 
@@ -196,11 +199,11 @@ def repeated_passages(texts: DataFrame, window: int) -> DataFrame:
     again = stored(parsed.select("id", "mark", "sequence", "n_words").join(firsts, "sequence").where("id > first").distinct())
     searched = parsed.join(again, ["id", "mark"], "left_anti")
 
-    listed = searched.select("id", "mark", F.posexplode("symbols").alias("nth", "symbol"))
+    listed = searched.select("id", "row", F.posexplode("symbols").alias("nth", "symbol"))
     # Stored, so that the join is dealt by itself and a symbol of very many documents is split over tasks.
     shared = stored(listed.groupBy("symbol").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("symbol"))
-    known = listed.join(shared, "symbol").groupBy("id", "mark").agg(F.collect_list("nth").alias("shared"))
-    possible = (searched.select("id", "mark", "n_words", "low", "high").join(known, ["id", "mark"], "left")
+    known = listed.join(shared, "symbol").groupBy("row").agg(F.collect_list("nth").alias("shared"))
+    possible = (searched.select("id", "mark", "row", "n_words", "low", "high").join(known, "row", "left")
                 .select("id", "mark", _possible("n_words", "low", "high", "shared", size).alias("runs"))
                 .where("runs is not null").dropDuplicates(["id", "mark"]))
 
