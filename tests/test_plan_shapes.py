@@ -2,8 +2,9 @@
 
 from pyspark.sql import functions as F
 
-from riskframe.operators import features
+from riskframe.operators import features, timeline
 from riskframe.plans import customers, payments
+from riskframe.session import stored
 
 
 def _plan(df) -> str:
@@ -60,3 +61,29 @@ def test_the_rows_of_a_busy_customer_are_split_in_the_join(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_stored_rows_are_read_by_column(spark):
+    kept = stored(spark.range(10).select("id", F.lit("x").alias("text"), F.lit(1.5).alias("amount")))
+    scan = next(line for line in _plan(kept.select("amount")).splitlines() if "FileScan parquet" in line)
+    assert "[amount#" in scan and "text" not in scan.split("Batched")[0] and kept.count() == 10
+
+
+def test_the_history_of_a_busy_customer_is_split(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    tx = spark.range(0, 60_000, numPartitions=6).select(
+        F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id")).alias("customer_id"), F.rand(1).alias("transaction_amount"),
+        F.expr("timestamp_ntz'2025-01-01 00:00:00' + make_dt_interval(0, 0, id)").alias("transaction_date"))
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = timeline.features_as_of(tx)
+        df._jdf.queryExecution().toRdd().count()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
