@@ -249,7 +249,7 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
 
     @F.arrow_udf("struct<n_words long, n_removed long, kept_text string>")
     def cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        all_, gone, left = [], [], []
+        all_, gone, kept_text, ends_at = [], [], bytearray(), [0]  # one buffer: many long texts come at a time
         for text, packed in zip(texts, runs):
             words = (text.as_py() or "").encode().split()
             kept = words
@@ -258,8 +258,10 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
                 kept = [w for a, b in zip(ends[::2], ends[1::2]) for w in words[a:b]]
             all_.append(len(words))
             gone.append(len(words) - len(kept))
-            left.append(b" ".join(kept))
-        return pa.StructArray.from_arrays([pa.array(all_, pa.int64()), pa.array(gone, pa.int64()), pa.array(left, pa.binary()).cast(pa.string())],
+            kept_text += b" ".join(kept)
+            ends_at.append(len(kept_text))
+        left = pa.StringArray.from_buffers(len(texts), pa.py_buffer(np.array(ends_at, np.int32)), pa.py_buffer(kept_text))
+        return pa.StructArray.from_arrays([pa.array(all_, pa.int64()), pa.array(gone, pa.int64()), left],
                                           names=["n_words", "n_removed", "kept_text"])
 
     others = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed", "kept_text")]
