@@ -45,6 +45,7 @@ class TextEncoder:
         for token, i in vocab.items():
             self._n_bytes[i] = len(token)  # one character stands for one byte
         self._words: dict[str, bytes] = {}     # by word, a single space before it left out
+        self._older: dict[str, bytes] = {}     # words met before the last time that room was made
         self._others: dict[str, bytes] = {}    # by the exact text
         self._held, self._most = 0, cache_bytes
 
@@ -52,18 +53,18 @@ class TextEncoder:
         """The text's ids as unsigned 32-bit integers."""
         if not self._by_word or any(s in text for s in self._special):
             return np.frombuffer(self._whole(text), "<u4")
-        if self._held > self._most:
-            self._words.clear()
-            self._others.clear()
-            self._held = 0
+        if 2 * self._held > self._most:
+            self._words, self._older, self._others, self._held = {}, self._words, {}, 0
         words = text.replace("\n", " \n").split(" ")
         first = words.pop(0)
-        new = set(words).difference(self._words)
+        ids = list(map(self._words.get, words))  # the one lookup of a word met before
+        new = {w for w, known in zip(words, ids) if known is None}
         if first[-1:].isspace() or not all(map(_PLAIN_WORD.fullmatch, new)):
             return np.frombuffer(b"".join(map(self._other, _SEGMENT.findall(text))), "<u4")
         if new:
             self._learn(new)
-        return np.frombuffer(self._other(first) + b"".join(map(self._words.__getitem__, words)), "<u4")
+            ids = [self._words[w] if known is None else known for w, known in zip(words, ids)]
+        return np.frombuffer(self._other(first) + b"".join(ids), "<u4")
 
     def _whole(self, text: str) -> bytes:
         [encoded] = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)  # without character offsets
@@ -76,17 +77,23 @@ class TextEncoder:
         return ids
 
     def _learn(self, words: set[str]) -> None:
+        if self._older:  # frequent words stay, however often room is made
+            again = {w: self._older[w] for w in words if w in self._older}
+            self._words |= again
+            self._held += 190 * len(again)
+            words = words.difference(again)
         ended = {}
         for w in words:
             base = w.rstrip(punctuation)
             if len(base) < len(w) and base[-1:].isalnum():
                 ended[w] = base
-        missing = [w for w in {*words.difference(ended), *ended.values()} if w not in self._words]
-        if missing:
+        if missing := [w for w in {*words.difference(ended), *ended.values()} if w not in self._words]:
             spaced = [w if w[0] == "\n" else f" {w}" for w in missing]
-            packed = self._whole("".join(spaced))
+            text = "".join(spaced)
+            packed = self._whole(text)
             ends = np.cumsum(self._n_bytes[np.frombuffer(packed, "<u4")])
-            cuts = 4 * (np.searchsorted(ends, np.cumsum([len(s.encode()) for s in spaced])) + 1)
+            sizes = list(map(len, spaced if text.isascii() else map(str.encode, spaced)))
+            cuts = 4 * (np.searchsorted(ends, np.cumsum(sizes)) + 1)
             begin = 0
             for w, cut in zip(missing, cuts.tolist()):
                 self._words[w] = packed[begin:cut]

@@ -44,9 +44,12 @@ class WaveletMatrix:
             plane = np.packbits(ones)
             planes.append(plane)
             ranks.append(cls._block_ranks(plane))
-            low = ids[~ones]
+            low, high = np.flatnonzero(~ones), np.flatnonzero(ones)  # places: faster than flags where bits vary
             zeros.append(len(low))
-            ids = np.concatenate([low, ids[ones]])
+            below = np.empty_like(ids)
+            np.take(ids, low, out=below[:len(low)], mode="clip")
+            np.take(ids, high, out=below[len(low):], mode="clip")
+            ids = below
         return cls(len(ids), planes, zeros, ranks)
 
     @staticmethod
@@ -118,8 +121,8 @@ class WaveletMatrix:
         for level in range(width - 1, -1, -1):
             ones = np.unpackbits(self.planes[level], count=self.size).astype(bool)
             above = np.empty_like(ids)
-            above[~ones] = ids[:self.zeros[level]]
-            above[ones] = ids[self.zeros[level]:] | (1 << (width - 1 - level))
+            above[np.flatnonzero(~ones)] = ids[:self.zeros[level]]
+            above[np.flatnonzero(ones)] = ids[self.zeros[level]:] | (1 << (width - 1 - level))
             ids = above
         return ids.astype("<u4")
 

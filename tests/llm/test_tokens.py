@@ -23,6 +23,15 @@ def test_word_by_word_equals_the_whole_text(text):
     assert ENCODER.encode(text).tolist() == want
 
 
+def test_frequent_words_are_encoded_once_though_the_cache_is_full():
+    encoder, seen = TextEncoder(PATH, cache_bytes=100_000), []
+    whole = encoder._whole
+    encoder._whole = lambda text: (seen.append(text), whole(text))[1]
+    for i in range(200):
+        encoder.encode(f"so frequently {' '.join(f'word{i}x{j}' for j in range(10))}")
+    assert sum("frequently" in text for text in seen) == 1
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 64), max_size=80))
 def test_best_fit_takes_the_tightest_open_sequence(sizes):
