@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import features, timeline
 from riskframe.plans import customers, payments
 from riskframe.session import stored
+from riskframe.sources.upload_csv import parse_timestamp
 
 
 def _plan(df) -> str:
@@ -87,3 +88,10 @@ def test_the_history_of_a_busy_customer_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_a_timestamp_is_matched_once_and_cut_by_position(spark):
+    text = F.concat(F.lit("2025-01-02 03:04:0"), F.col("id").cast("string"))
+    parsed = spark.range(3).select(parse_timestamp(text).alias("t"))
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract") <= 1
+    assert [r["t"].second for r in parsed.orderBy("t").collect()] == [0, 1, 2]
