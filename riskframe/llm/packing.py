@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -92,7 +91,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS,
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, next_id = text_encoder(tokenizer), TaskContext.get().partitionId() << 33
-        end, id_type, rest, held = np.array([end_id], "<u4"), pa.int64(), [], 0
+        id_type, rest, held = pa.int64(), [], 0
 
         def rows(pieces: list[tuple], sequences: list[int], offsets: list[int]) -> Iterator[pa.RecordBatch]:
             for i in range(0, len(pieces), BATCH_PIECES):
@@ -105,8 +104,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS,
 
         for batch in batches:
             id_type, full = batch.column(0).type, []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.concatenate([encoder.encode(text.as_py() or ""), end])
+            for key, ids in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1), end_id)):
                 cut = len(ids) - len(ids) % window
                 full += [(key, s, ids[s:s + window].tobytes(), len(ids)) for s in range(0, cut, window)]
                 if cut < len(ids):

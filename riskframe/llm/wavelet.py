@@ -148,7 +148,6 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = text_encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([end_id], "<u4")
         keys, ids, held = [], [], 0
 
         def shard() -> pa.RecordBatch:
@@ -163,9 +162,9 @@ def write_token_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int =
                            ("zeros", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary())),
                            ("ranks", pa.list_(pa.binary()))])
         for batch in batches:
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for key, found in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1), end_id)):
                 keys.append(key)
-                ids.append(np.concatenate([encoder.encode(text.as_py() or ""), end]))
+                ids.append(found)
                 held += len(ids[-1])
                 if held >= shard_tokens:
                     yield shard()

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -32,6 +33,16 @@ def test_frequent_words_are_encoded_once_though_the_cache_is_full():
     assert sum("frequently" in text for text in seen) == 1
 
 
+def test_new_words_of_many_texts_are_encoded_in_one_call():
+    encoder, calls = TextEncoder(PATH), []
+    whole = encoder._whole
+    encoder._whole = lambda text: (calls.append(text), whole(text))[1]
+    texts = [f"text{i} has\nword{i}, and word{i + 1}" for i in range(500)] + [None, "", "\nfirst", " then"]
+    found = [ids.tolist() for ids in encoder.encode_all(pa.array(texts), 7)]
+    assert found == [[*encoder._tokenizer.encode(t or "", add_special_tokens=False).ids, 7] for t in texts]
+    assert len(calls) == 1
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 64), max_size=80))
 def test_best_fit_takes_the_tightest_open_sequence(sizes):
