@@ -76,3 +76,12 @@ def test_one_sketch_serves_all_ranks_of_a_column(spark, monkeypatch):
     ranks = list(range(0, 5000, 500))
     got = order_statistics(df, {"x": F.col("x")}, {"x": ranks}, {"x": 5000}, limit=600, accuracy=1000)
     assert got == {("x", r): float(r) for r in ranks} and len(sketches) == 1
+
+
+def test_proposals_come_near_their_ranks_from_few_values(spark):
+    import riskframe.functions.quantiles as Q
+    values = random.Random(5).sample(range(20_000), 20_000)
+    df = _frame(spark, [float(v) for v in values]).repartition(5)
+    gaps = [Q._Gap("x", [10_000], 0, 20_000), Q._Gap("x", [15_000], 10_000, 9_999, 10_000.0)]
+    [[middle], [of_half]] = Q._proposals(df, {"x": F.col("x")}, gaps, [[0.5], [0.5]], accuracy=1000, kept=200)
+    assert abs(middle - 10_000) < 400 and abs(of_half - 15_000) < 400
